@@ -66,12 +66,13 @@ acc AS (
     AND regexp_full_match(substring(t, 30, 18), 'TR[0-9A-Z]{16}'))
 """
 
-CLEAN_TASTE_CTE = LOGS_CTE + """,
+_CLEAN_TASTE_PART = """,
 flagged_songs AS (SELECT song_id FROM mis UNION SELECT song_id FROM acc),
 clean AS (
   SELECT DISTINCT uid, song_id, play_count FROM taste_triplets t
   WHERE NOT EXISTS (SELECT 1 FROM flagged_songs f WHERE f.song_id = t.song_id))
 """
+CLEAN_TASTE_CTE = LOGS_CTE + _CLEAN_TASTE_PART
 
 CLEAN_RATINGS_CTE = CLEAN_TASTE_CTE + """,
 song_tot AS (SELECT song_id, sum(play_count) AS tot FROM clean GROUP BY song_id),
@@ -88,9 +89,12 @@ ratings AS (
   FROM active a JOIN utot u ON a.uid = u.uid)
 """
 
-CLEAN_GENRES_CTE = LOGS_CTE + """,
+_CLEAN_GENRES_PART = """,
 flagged_tracks AS (SELECT track_id FROM mis UNION SELECT track_id FROM acc),
 clean_genres AS (
   SELECT DISTINCT track_id, genre FROM genre_assignments g
   WHERE NOT EXISTS (SELECT 1 FROM flagged_tracks f WHERE f.track_id = g.track_id))
 """
+CLEAN_GENRES_CTE = LOGS_CTE + _CLEAN_GENRES_PART
+# Both cleaned tables at once (they share the parsed logs).
+CLEAN_TASTE_AND_GENRES_CTE = LOGS_CTE + _CLEAN_TASTE_PART + _CLEAN_GENRES_PART
