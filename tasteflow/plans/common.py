@@ -74,7 +74,7 @@ clean AS (
 """
 CLEAN_TASTE_CTE = LOGS_CTE + _CLEAN_TASTE_PART
 
-CLEAN_RATINGS_CTE = CLEAN_TASTE_CTE + """,
+_RATINGS_PART = """,
 song_tot AS (SELECT song_id, sum(play_count) AS tot FROM clean GROUP BY song_id),
 popular AS (SELECT c.uid, c.song_id, c.play_count FROM clean c
             JOIN song_tot s ON c.song_id = s.song_id WHERE s.tot > 100),
@@ -88,6 +88,7 @@ ratings AS (
               ELSE a.play_count / u.user_total * 5 END AS rating
   FROM active a JOIN utot u ON a.uid = u.uid)
 """
+CLEAN_RATINGS_CTE = CLEAN_TASTE_CTE + _RATINGS_PART
 
 _CLEAN_GENRES_PART = """,
 flagged_tracks AS (SELECT track_id FROM mis UNION SELECT track_id FROM acc),
@@ -98,3 +99,5 @@ clean_genres AS (
 CLEAN_GENRES_CTE = LOGS_CTE + _CLEAN_GENRES_PART
 # Both cleaned tables at once (they share the parsed logs).
 CLEAN_TASTE_AND_GENRES_CTE = LOGS_CTE + _CLEAN_TASTE_PART + _CLEAN_GENRES_PART
+# Ratings and cleaned genre labels together.
+CLEAN_RATINGS_AND_GENRES_CTE = CLEAN_RATINGS_CTE + _CLEAN_GENRES_PART

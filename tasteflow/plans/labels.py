@@ -75,7 +75,7 @@ def build_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FEATURE_LIST = ", ".join(SPECTRAL_FEATURES)
-LABELED_CTE = CLEAN_GENRES_CTE + f""",
+LABELED_PART = f""",
 feat AS (
   SELECT CASE WHEN length(MSD_TRACKID) >= 2
               THEN substring(MSD_TRACKID, 2, length(MSD_TRACKID) - 2) ELSE '' END AS track_id,
@@ -84,6 +84,7 @@ feat AS (
 labeled AS (SELECT g.track_id, g.genre, {', '.join('f.' + c for c in SPECTRAL_FEATURES)}
             FROM clean_genres g JOIN feat f ON g.track_id = f.track_id)
 """
+LABELED_CTE = CLEAN_GENRES_CTE + LABELED_PART
 
 BUILD_LABELED_FEATURES_SQL = "WITH " + LABELED_CTE + " SELECT * FROM labeled"
 
