@@ -100,8 +100,8 @@ def correlation_matrix(df: DataFrame, features: list[str]) -> DataFrame:
                F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
                                               F.try_divide(sxy, F.sqrt(sxx * syy)))))
     names = F.array(*[F.lit(c) for c in features])
-    return pairs.select(names.getItem(F.col("i")).alias("feature_a"),
-                        names.getItem(F.col("j")).alias("feature_b"),
+    return pairs.select(names[F.col("i")].alias("feature_a"),
+                        names[F.col("j")].alias("feature_b"),
                         n.cast("bigint").alias("n"), r.cast("double").alias("r"))
 
 

@@ -349,8 +349,8 @@ GENRE_FEATURE_MEANS_SQL = "WITH " + LABELED_CTE + ",\nd AS (SELECT DISTINCT * FR
 
 
 def _bucket_sql(purpose: str, seed: int, *keys: str) -> str:
-    parts = " || '|' || ".join(keys)
-    return f"(('0x' || substr(md5('{purpose}|{seed}|' || {parts}), 1, 8))::BIGINT % 100)"
+    parts = ", ".join(keys)
+    return f"(('0x' || substr(md5(concat_ws('|', '{purpose}', '{seed}', {parts})), 1, 8))::BIGINT % 100)"
 
 
 SPLIT_LABELED_TRACKS_SQL = "WITH " + LABELED_CTE + f"""

@@ -48,7 +48,8 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 _SPLIT_CTE = CLEAN_RATINGS_CTE + """,
 split AS (
   SELECT uid, song_id, play_count, rating,
-    CASE WHEN (('0x' || substr(md5('split|100|' || uid || '|' || song_id), 1, 8))::BIGINT % 100) < 80
+    CASE WHEN (('0x' || substr(md5(concat_ws('|', 'split', '100', uid, song_id)), 1, 8))::BIGINT
+               % 100) < 80
          THEN 'train' ELSE 'test' END AS split
   FROM ratings)
 """

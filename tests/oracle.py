@@ -38,7 +38,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6) + 0.0
+        return value + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "toArray"):
@@ -54,17 +54,34 @@ def _norm(value):
     return value
 
 
+def _sort_key(row):
+    def key(x):
+        if isinstance(x, float):
+            return (False, f"{x:.4e}")
+        return (x is None, str(x))
+    return tuple(key(x) for x in row)
+
+
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_matches_sql(df, sql: str, data_dir: str) -> None:
-    """Same columns (names, order) and the same multiset of rows, doubles to six places."""
+    """Same columns (names, order) and the same multiset of rows; doubles agree to
+    a relative 1e-9 (summation order differs between engines)."""
     cols, expected = duckdb_rows(sql, data_dir)
     assert list(df.columns) == cols, (df.columns, cols)
     got = normalise(df.collect())
     want = normalise(expected)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diffs, diffs[:5]
