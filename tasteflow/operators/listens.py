@@ -140,11 +140,18 @@ def hourly_song_counts(events: DataFrame) -> DataFrame:
         F.count_if(F.col("action") == "skip").alias("skips"))
 
 
-def approx_listeners(listens: DataFrame, by: list[Column], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct signed-in listeners per group (relative SD ``rsd``)."""
+def approx_listeners(listens: DataFrame, by: list[Column], lg_k: int = 14) -> DataFrame:
+    """Estimated distinct signed-in listeners per group from mergeable HLL sketches.
+
+    The sketch keeps exact coupon lists while a group is small and switches to
+    a 2**lg_k-bucket HLL beyond that (relative standard error about
+    1.04 / sqrt(2**lg_k), 0.8% at lg_k=14), so both tiny and huge groups stay
+    within a few percent.  Sketches are combined map-side like any aggregate.
+    """
     signed_in = listens.where(F.col("uid").isNotNull())
-    return signed_in.groupBy(*by).agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("listeners"))
+    sketches = signed_in.groupBy(*by).agg(F.hll_sketch_agg("uid", lg_k).alias("_sketch"))
+    return sketches.select(*[c for c in sketches.columns if c != "_sketch"],
+                           F.hll_sketch_estimate("_sketch").cast("double").alias("listeners"))
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
