@@ -166,3 +166,17 @@ def test_binary_classifier_report_laws(spark, sf001):
     if row.tp + row.fp:
         assert row.precision == pytest.approx(row.tp / (row.tp + row.fp))
     assert row.accuracy == pytest.approx((row.tp + row.tn) / row.test_rows)
+
+
+def test_fold_in_reproduces_als_user_factors(spark):
+    from tasteflow.models.foldin import fold_in_users
+
+    ratings = _toy_ratings(spark)
+    model = rec.fit_als(ratings, "u", "i", "r", rank=4, max_iter=6, reg=0.05)
+    folded = {r.u: np.array(r.features)
+              for r in fold_in_users(ratings, model.itemFactors, 4, 0.05, user="u", item="i",
+                                     rating="r").collect()}
+    fitted = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    assert set(folded) == set(fitted)
+    for u, x in fitted.items():
+        assert np.allclose(folded[u], x, rtol=1e-3, atol=1e-3)
