@@ -1,0 +1,25 @@
+"""Column selection helpers shared by the feature jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+
+def project_columns(df: DataFrame, keep: Sequence[str] | None = None,
+                    drop: Sequence[str] = (), rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Select (and order) ``keep``, drop ``drop``, then rename ``old -> new``."""
+    out = df.select(*keep) if keep else df
+    if drop:
+        out = out.drop(*drop)
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    return out
+
+
+def select_features(df: DataFrame, keys: int = 2, exclude: Sequence[str] = ()) -> list[str]:
+    """Feature columns of a labelled table: every column after the first ``keys``
+    (the id and the label), minus ``exclude``, in table order."""
+    excluded = set(exclude)
+    return [c for c in df.columns[keys:] if c not in excluded]

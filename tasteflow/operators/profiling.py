@@ -131,6 +131,21 @@ def choose_uncorrelated(features: list[str], pairs: list[tuple[str, str]]) -> li
     return out
 
 
+def drop_correlated(df: DataFrame, features: list[str], threshold: float = 0.89
+                    ) -> tuple[DataFrame, list[str]]:
+    """Remove redundant features: walk ``features`` in order and drop each one that is
+    correlated (absolute r above ``threshold``) with a feature already kept.
+
+    Returns the DataFrame without the dropped columns and the kept feature list.
+    """
+    pairs = correlated_pairs(correlation_matrix(df, features), threshold)
+    decisions = choose_uncorrelated(features, [(r["feature_a"], r["feature_b"])
+                                               for r in pairs.collect()])
+    kept = [name for name, _, keep, _ in decisions if keep]
+    dropped = [name for name, _, keep, _ in decisions if not keep]
+    return df.drop(*dropped), kept
+
+
 def feature_quantiles(df: DataFrame, features: list[str], qs: list[float],
                       accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles per feature (rank error at most 1/accuracy of the count)."""

@@ -16,8 +16,15 @@ from tasteflow.functions.hashing import hash_percent, portable_hash
 
 
 def hash_split(df: DataFrame, keys: list[str], train_percent: int = 80, seed: int = 100,
-               purpose: str = "split", out: str = "split") -> DataFrame:
-    """Add ``out`` = 'train' for hash buckets below ``train_percent``, else 'test'."""
+               purpose: str = "split", out: str = "split", method: str = "hash") -> DataFrame:
+    """Add ``out`` = 'train' for hash buckets below ``train_percent``, else 'test'.
+
+    ``method='random'`` uses Spark's seeded row sampler instead, which is
+    faster to state but depends on how the rows are partitioned.
+    """
+    if method == "random":
+        return df.withColumn(out, F.when(F.rand(seed) * 100 < train_percent, F.lit("train"))
+                             .otherwise(F.lit("test")))
     bucket = hash_percent(purpose, seed, *keys)
     return df.withColumn(out, F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test")))
 

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from tasteflow.functions.ids import unquote
 from tasteflow.operators import profiling
 from tasteflow.operators.cleaning import validate_feature_rows
-from tasteflow.sources.attributes import (UnknownTypeToken, family_schema, read_feature_table,
-                                          typed_attributes)
+from tasteflow.sources.attributes import (UnknownTypeToken, family_schema, family_schemas,
+                                          read_feature_table, typed_attributes)
 from tasteflow.sources.delimited import write_parquet
 from tasteflow.sources.tables import read_table, table_path
 
@@ -101,20 +101,13 @@ def load_feature_catalog(spark: SparkSession, data_dir: str,
     family: attributes, valid, loaded and schema_matches.
     """
     attrs = read_table(spark, data_dir, "audio_attributes")
-    summary = typed_attributes(attrs).groupBy("feature_set").agg(
-        F.count(F.lit(1)).alias("attributes"), F.first("family_valid").alias("valid"))
     catalog = FeatureCatalog()
     facts = []
-    for row in summary.select("feature_set", "valid").collect():
-        family = row["feature_set"]
-        if not row["valid"]:
-            try:
-                family_schema(attrs, family)
-            except UnknownTypeToken as err:
-                catalog.rejected[family] = str(err)
+    for family, schema in sorted(family_schemas(attrs).items()):
+        if isinstance(schema, UnknownTypeToken):
+            catalog.rejected[family] = str(schema)
             facts.append((family, False, None))
             continue
-        schema = family_schema(attrs, family)
         path = table_path(data_dir, feature_table_name(family))
         try:
             stored = spark.read.parquet(path).schema
@@ -126,6 +119,8 @@ def load_feature_catalog(spark: SparkSession, data_dir: str,
         if register_views:
             table.createOrReplaceTempView(family)
         facts.append((family, True, _schemas_match(stored, schema)))
+    summary = typed_attributes(attrs).groupBy("feature_set").agg(
+        F.count(F.lit(1)).alias("attributes"), F.bool_and("family_valid").alias("valid"))
     fact_df = spark.createDataFrame(
         facts, "feature_set string, loaded boolean, schema_matches boolean")
     catalog.report = summary.join(fact_df, "feature_set", "left").select(
@@ -249,9 +244,10 @@ def feature_family_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     """Correlation matrix of every loaded feature family, with the family name."""
     attrs = read_table(spark, data_dir, "audio_attributes")
     catalog = load_feature_catalog(spark, data_dir, register_views=False)
+    schemas = family_schemas(attrs)
     out = None
     for family, table in sorted(catalog.tables.items()):
-        schema = family_schema(attrs, family)
+        schema = schemas[family]
         features = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
         matrix = profiling.correlation_matrix(table, features).select(
             F.lit(family).alias("feature_set"), "*")

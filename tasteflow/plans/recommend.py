@@ -79,7 +79,12 @@ def sample_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repaired_split(split: DataFrame) -> DataFrame:
-    """The split after moving unseen users to training and donor rows to test."""
+    """The split after moving unseen users to training and donor rows to test.
+
+    The split is read by three jobs (unseen users, the donor sample and the
+    repair itself), so it is materialised once first.
+    """
+    split = materialize(split)
     return sampling.repair_cold_start(split, _donors(split), ROW_KEY, seed=DONOR_SEED)
 
 

@@ -11,6 +11,7 @@ from tasteflow.operators.indexing import index_column
 from tasteflow.plans.common import (CLEAN_RATINGS_CTE, CLEAN_TASTE_CTE, LOGS_CTE,
                                     SONG_PLAYS_ABOVE, USER_ROWS_ABOVE, clean_rating_rows,
                                     clean_taste, parsed_logs)
+from tasteflow.session import materialize
 from tasteflow.sources.delimited import write_delimited, write_parquet
 from tasteflow.sources.tables import read_table
 
@@ -271,7 +272,12 @@ FROM ratings GROUP BY song_id"""
 
 
 def indexed_ratings(ratings: DataFrame) -> DataFrame:
-    """Attach ``user_index`` and ``song_index`` from freshly built dictionaries."""
+    """Attach ``user_index`` and ``song_index`` from freshly built dictionaries.
+
+    The ratings feed three jobs (two dictionaries and the join), so they are
+    materialised once instead of re-running the cleaning and pruning shuffles.
+    """
+    ratings = materialize(ratings)
     users, songs = _id_dictionaries(ratings)
     return (ratings
             .join(users.select("uid", F.col("idx").alias("user_index")), "uid", "inner")

@@ -50,6 +50,18 @@ def typed_attributes(attributes: DataFrame) -> DataFrame:
                     "spark_type", "family_valid"))
 
 
+def _schema_from_rows(family: str, rows) -> T.StructType:
+    fields = []
+    for row in sorted(rows, key=lambda r: r["ordinal"]):
+        spark_type = TYPE_TOKENS.get(row["attribute_type"])
+        if spark_type is None:
+            raise UnknownTypeToken(
+                f"family {family!r}: column {row['attribute_name']!r} has unknown type token "
+                f"{row['attribute_type']!r}")
+        fields.append(T.StructField(row["attribute_name"], _SPARK_TYPES[spark_type], True))
+    return T.StructType(fields)
+
+
 def family_schema(attributes: DataFrame, family: str) -> T.StructType:
     """The ``StructType`` one family's sidecar declares, columns in ordinal order.
 
@@ -58,17 +70,36 @@ def family_schema(attributes: DataFrame, family: str) -> T.StructType:
     """
     rows = (attributes.where(F.col("feature_set") == family)
             .select("ordinal", "attribute_name", "attribute_type")
-            .dropDuplicates(["ordinal"])
-            .orderBy("ordinal").collect())
-    fields = []
+            .dropDuplicates(["ordinal"]).collect())
+    return _schema_from_rows(family, rows)
+
+
+def family_schemas(attributes: DataFrame) -> dict[str, T.StructType | UnknownTypeToken]:
+    """Every family's schema from one read of the sidecar (column metadata only).
+
+    A family with an unknown token maps to the :class:`UnknownTypeToken` that
+    names it instead of a schema.
+    """
+    rows = (attributes.select("feature_set", "ordinal", "attribute_name", "attribute_type")
+            .dropDuplicates(["feature_set", "ordinal"]).collect())
+    by_family: dict[str, list] = {}
     for row in rows:
-        spark_type = TYPE_TOKENS.get(row.attribute_type)
-        if spark_type is None:
-            raise UnknownTypeToken(
-                f"family {family!r}: column {row.attribute_name!r} has unknown type token "
-                f"{row.attribute_type!r}")
-        fields.append(T.StructField(row.attribute_name, _SPARK_TYPES[spark_type], True))
-    return T.StructType(fields)
+        by_family.setdefault(row["feature_set"], []).append(row)
+    out: dict[str, T.StructType | UnknownTypeToken] = {}
+    for family, family_rows in by_family.items():
+        try:
+            out[family] = _schema_from_rows(family, family_rows)
+        except UnknownTypeToken as err:
+            out[family] = err
+    return out
+
+
+def features_path(attributes_path: str) -> str:
+    """Data file of a sidecar in the usual export layout: the ``.attributes`` suffix
+    is removed and the ``attributes`` folder becomes ``features``."""
+    import re
+
+    return re.sub("attributes", "features", re.sub(r"\.attributes", "", attributes_path))
 
 
 def read_feature_table(spark: SparkSession, path: str, schema: T.StructType,

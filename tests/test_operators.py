@@ -218,3 +218,20 @@ def test_hash_split_is_stable_under_repartitioning(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     share = sum(r.split == "train" for r in a) / len(a)
     assert abs(share - 0.8) <= 3 * math.sqrt(0.16 / len(a))
+
+
+def test_column_helpers_and_feature_path(spark):
+    from tasteflow.operators.columns import project_columns, select_features
+    from tasteflow.sources.attributes import features_path
+
+    df = spark.createDataFrame([("t", "g", 1.0, 2.0, 3.0)], "track_id string, genre string, a double, b double, c double")
+    assert select_features(df, exclude=["b"]) == ["a", "c"]
+    assert project_columns(df, keep=["a", "track_id"], rename={"a": "x"}).columns == ["x", "track_id"]
+    assert features_path("/m/audio/attributes/fam-v1.0.attributes.csv") == "/m/audio/features/fam-v1.0.csv"
+
+
+def test_drop_correlated_removes_later_duplicates(spark):
+    rows = [(float(i), 2.0 * i + 1, float((i * 7) % 5)) for i in range(20)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    out, kept = profiling.drop_correlated(df, ["a", "b", "c"])
+    assert kept == ["a", "c"] and out.columns == ["a", "c"]
