@@ -37,15 +37,18 @@ def is_late(hours: int = LATE_AFTER_HOURS) -> Column:
 
 
 def deduplicate_events(listens: DataFrame) -> DataFrame:
-    """One row per event_id: its earliest delivery (deliveries share their payload).
-
-    ``min_by`` is a plain aggregate, so redeliveries are combined map-side
-    before the shuffle on event_id.
+    """One row per event_id: its earliest delivery.
+
+    Deliveries of an event share their payload and differ only in
+    received_at, so grouping by the payload and keeping the smallest
+    received_at gives the first delivery.  The grouping keys may be strings
+    while the buffer is a single timestamp, which keeps this a hash
+    aggregate combined map-side (a ``min_by`` over the whole row would need a
+    sort-based aggregate).
     """
-    payload = [c for c in EVENT_COLUMNS if c != "event_id"]
-    first = listens.groupBy("event_id").agg(
-        F.min_by(F.struct(*payload), F.col("received_at")).alias("_e"))
-    return first.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in payload])
+    payload = [c for c in EVENT_COLUMNS if c != "received_at"]
+    first = listens.groupBy(*payload).agg(F.min("received_at").alias("received_at"))
+    return first.select(*EVENT_COLUMNS)
 
 
 def accepted_events(events: DataFrame) -> DataFrame:
