@@ -39,16 +39,16 @@ def is_late(hours: int = LATE_AFTER_HOURS) -> Column:
 def deduplicate_events(listens: DataFrame) -> DataFrame:
     """One row per event_id: its earliest delivery.
 
-    Deliveries of an event share their payload and differ only in
-    received_at, so grouping by the payload and keeping the smallest
-    received_at gives the first delivery.  The grouping keys may be strings
-    while the buffer is a single timestamp, which keeps this a hash
-    aggregate combined map-side (a ``min_by`` over the whole row would need a
-    sort-based aggregate).
+    The minimum of (received_at, payload...) per event picks the first
+    delivery and, should two deliveries of one id arrive at the same instant
+    with different payloads, breaks the tie by the payload (nulls first), so
+    the result never depends on partitioning.  It is an ordinary aggregate,
+    combined map-side before the shuffle on event_id.
     """
-    payload = [c for c in EVENT_COLUMNS if c != "received_at"]
-    first = listens.groupBy(*payload).agg(F.min("received_at").alias("received_at"))
-    return first.select(*EVENT_COLUMNS)
+    order = ["received_at", "played_at", "uid", "song_id", "action", "ms_played"]
+    first = listens.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_e"))
+    return first.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in order]) \
+        .select(*EVENT_COLUMNS)
 
 
 def accepted_events(events: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from tasteflow.plans import features, labels, listens, recommend
 from tests.oracle import duckdb_rows
 
 DEDUP = """WITH dedup AS (SELECT * FROM listens
-   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)"""
+   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, played_at,
+   uid NULLS FIRST, song_id, action, ms_played NULLS FIRST) = 1)"""
 
 
 def test_approx_song_listeners_within_five_percent(spark, sf001):
