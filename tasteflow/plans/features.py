@@ -194,7 +194,7 @@ def _correlation_sql(features: list[str], table: str, extra: str = "") -> str:
     for i, a in enumerate(features):
         for b in features[i + 1:]:
             parts.append(f"""SELECT {extra}'{a}' AS feature_a, '{b}' AS feature_b,
-  regr_count({b}, {a}) AS n,
+  CAST(regr_count({b}, {a}) AS BIGINT) AS n,
   CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
        THEN greatest(-1.0, least(1.0,
             regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END AS r

@@ -246,10 +246,10 @@ pred AS (SELECT *, CASE WHEN score > 0.45 THEN 1 ELSE 0 END AS prediction FROM s
 """
 
 BINARY_CONFUSION_COUNTS_SQL = "WITH " + SCORED_CTE + """
-SELECT count(*) AS total, count_if(prediction = 1) AS predicted_positive,
-       count_if(prediction = 0) AS predicted_negative,
-       count_if(prediction = 1 AND label = 1) AS tp, count_if(prediction = 1 AND label = 0) AS fp,
-       count_if(prediction = 0 AND label = 1) AS fn, count_if(prediction = 0 AND label = 0) AS tn
+SELECT count(*) AS total, CAST(count_if(prediction = 1) AS BIGINT) AS predicted_positive,
+       CAST(count_if(prediction = 0) AS BIGINT) AS predicted_negative,
+       CAST(count_if(prediction = 1 AND label = 1) AS BIGINT) AS tp, CAST(count_if(prediction = 1 AND label = 0) AS BIGINT) AS fp,
+       CAST(count_if(prediction = 0 AND label = 1) AS BIGINT) AS fn, CAST(count_if(prediction = 0 AND label = 0) AS BIGINT) AS tn
 FROM pred"""
 
 
@@ -297,10 +297,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_SWEEP_SQL = "WITH " + SCORED_CTE + """,
 t AS (SELECT unnest([0.05, 0.07, 0.1, 0.15, 0.3, 0.4, 0.45, 0.5, 0.6]::DOUBLE[]) AS threshold),
 c AS (SELECT t.threshold,
-             count_if(s.score > t.threshold AND s.label = 1) AS tp,
-             count_if(s.score > t.threshold AND s.label = 0) AS fp,
-             count_if(NOT (s.score > t.threshold) AND s.label = 1) AS fn,
-             count_if(NOT (s.score > t.threshold) AND s.label = 0) AS tn
+             CAST(count_if(s.score > t.threshold AND s.label = 1) AS BIGINT) AS tp,
+             CAST(count_if(s.score > t.threshold AND s.label = 0) AS BIGINT) AS fp,
+             CAST(count_if(NOT (s.score > t.threshold) AND s.label = 1) AS BIGINT) AS fn,
+             CAST(count_if(NOT (s.score > t.threshold) AND s.label = 0) AS BIGINT) AS tn
       FROM t, scored s GROUP BY t.threshold)
 SELECT threshold, tp, fp, fn, tn,
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
