@@ -81,3 +81,13 @@ def test_hourly_counts_close_at_end_of_feed(spark):
 
 def test_feed_schema_is_fixed(spark):
     assert [f.name for f in LISTENS.fields] == ops.EVENT_COLUMNS
+
+
+def test_prepare_all_rerun_leaves_complete_tables(spark, sf0001):
+    from tasteflow.plans.prepare import prepare_all
+
+    out = os.path.join(tempfile.mkdtemp(prefix="prepared-"), "tables")
+    first = prepare_all(spark, sf0001, out)
+    second = prepare_all(spark, sf0001, out)
+    assert first.rows == second.rows and len(first.rows) == 6
+    assert set(first.rejected_families) == {"mvd", "rh"}
