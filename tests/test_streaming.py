@@ -61,9 +61,18 @@ def test_upsert_counts_each_event_once(spark):
     feed.upsert_play_counts(spark, src + "/*/*.parquet", target, ckpt).awaitTermination()
     _write_feed(spark, src, ROWS[4:], "part2")
     feed.upsert_play_counts(spark, src + "/*/*.parquet", target, ckpt).awaitTermination()
+    want = {("u1", "s1"): (1, 0), ("u1", "s2"): (0, 1), ("u2", "s1"): (1, 0), ("u2", "s3"): (1, 0)}
     got = {(r.uid, r.song_id): (r.plays, r.skips) for r in feed.read_play_counts(spark, target).collect()}
-    assert got == {("u1", "s1"): (1, 0), ("u1", "s2"): (0, 1), ("u2", "s1"): (1, 0),
-                   ("u2", "s3"): (1, 0)}
+    assert got == want
+    # Compaction folds the deltas into a base without changing the table.
+    assert feed.compact_play_counts(spark, target) == 1
+    got = {(r.uid, r.song_id): (r.plays, r.skips) for r in feed.read_play_counts(spark, target).collect()}
+    assert got == want
+    _write_feed(spark, src, ROWS[:1] + [(6, "u1", "s1", "2026-10-03 10:00:00", "2026-10-03 10:00:01",
+                                         "repeat", 5)], "part3")
+    feed.upsert_play_counts(spark, src + "/*/*.parquet", target, ckpt).awaitTermination()
+    got = {(r.uid, r.song_id): (r.plays, r.skips) for r in feed.read_play_counts(spark, target).collect()}
+    assert got == {**want, ("u1", "s1"): (2, 0)}
 
 
 def test_hourly_counts_close_at_end_of_feed(spark):
