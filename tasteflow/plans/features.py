@@ -260,3 +260,34 @@ def feature_family_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 FEATURE_FAMILY_CORRELATIONS_SQL = _correlation_sql(SPECTRAL_FEATURES, "spectral_features",
                                                    extra="'spectral' AS feature_set, ")
+
+
+SIMILAR_TRACKS = 10
+
+
+def similar_tracks_by_sound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each track, the ten tracks that sound most alike.
+
+    Tracks are compared by the cosine of their standardised spectral feature
+    vectors (each feature centred and scaled by its standard deviation over
+    complete, distinct rows), which finds songs close in content even when
+    nobody has played them yet.  Ties go to the smaller track id.
+    """
+    from pyspark.sql import Window
+
+    from tasteflow.models.recommendation import nearest_by_cosine
+
+    df, cols = spectral_table(spark, data_dir)
+    complete = df.distinct().dropna(subset=cols).select(
+        unquote(ID_COLUMN).alias("track_id"), *cols)
+    stats = complete.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+                         *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    scaled = [F.coalesce(F.try_divide(F.col(c) - F.lit(stats[f"m{i}"]), F.lit(stats[f"s{i}"])),
+                         F.lit(0.0)) for i, c in enumerate(cols)]
+    vectors = complete.select(F.col("track_id").alias("id"), F.array(*scaled).alias("features"))
+    near = nearest_by_cosine(vectors, "track_id", SIMILAR_TRACKS, key_type="string")
+    w = Window.partitionBy("track_id").orderBy(F.col("similarity").desc(), F.col("other").asc())
+    return near.select("track_id", F.row_number().over(w).cast("int").alias("rank"),
+                       F.col("other").alias("similar_track_id"),
+                       F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("similarity")))
+                       .alias("similarity"))

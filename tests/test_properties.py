@@ -181,3 +181,21 @@ def test_fold_in_reproduces_als_user_factors(spark):
     assert set(folded) == set(fitted)
     for u, x in fitted.items():
         assert np.allclose(folded[u], x, rtol=1e-3, atol=1e-3)
+
+
+def test_similar_tracks_match_brute_force(spark, sf0001):
+    out = features.similar_tracks_by_sound(spark, sf0001).collect()
+    df, cols = features.spectral_table(spark, sf0001)
+    rows = {r["MSD_TRACKID"][1:-1]: [r[c] for c in cols]
+            for r in df.distinct().dropna(subset=cols).collect()}
+    ids = sorted(rows)
+    x = np.array([rows[i] for i in ids])
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    unit = z / np.linalg.norm(z, axis=1, keepdims=True)
+    sims = unit @ unit.T
+    got = {}
+    for r in out:
+        got.setdefault(r.track_id, []).append((r.rank, r.similar_track_id))
+    for a, tid in enumerate(ids):
+        order = sorted((-(sims[a, b]), ids[b]) for b in range(len(ids)) if b != a)[:10]
+        assert [t for _, t in sorted(got[tid])] == [t for _, t in order]
