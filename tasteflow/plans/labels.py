@@ -13,7 +13,7 @@ from tasteflow.operators import genres, metrics, profiling, sampling
 from tasteflow.operators.indexing import dense_index
 from tasteflow.plans.common import CLEAN_GENRES_CTE, clean_genres
 from tasteflow.plans.features import SPECTRAL_FEATURES, spectral_table
-from tasteflow.sources.delimited import write_delimited, write_parquet
+from tasteflow.sources.delimited import write_delimited
 
 POSITIVE_GENRE = "Electronic"
 SPLIT_SEED = 100

@@ -8,6 +8,8 @@ read with a trustworthy schema.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,8 +99,6 @@ def family_schemas(attributes: DataFrame) -> dict[str, T.StructType | UnknownTyp
 def features_path(attributes_path: str) -> str:
     """Data file of a sidecar in the usual export layout: the ``.attributes`` suffix
     is removed and the ``attributes`` folder becomes ``features``."""
-    import re
-
     return re.sub("attributes", "features", re.sub(r"\.attributes", "", attributes_path))
 
 

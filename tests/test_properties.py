@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.models import classification as clf
 from tasteflow.models import recommendation as rec
-from tasteflow.plans import features, labels, listens, recommend
+from tasteflow.plans import classify, features, labels, listens, recommend
 from tests.oracle import duckdb_rows
 
 DEDUP = """WITH dedup AS (SELECT * FROM listens
@@ -161,8 +161,7 @@ def test_recommend_top_songs_laws(spark, sf001):
 
 
 def test_binary_classifier_report_laws(spark, sf001):
-    row = __import__("tasteflow.plans.classify", fromlist=["x"]).electronic_naive_bayes_classifier(
-        spark, sf001).first()
+    row = classify.electronic_naive_bayes_classifier(spark, sf001).first()
     assert row.tp + row.fp + row.fn + row.tn == row.test_rows
     if row.tp + row.fp:
         assert row.precision == pytest.approx(row.tp / (row.tp + row.fp))
