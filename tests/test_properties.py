@@ -198,3 +198,24 @@ def test_similar_tracks_match_brute_force(spark, sf0001):
     for a, tid in enumerate(ids):
         order = sorted((-(sims[a, b]), ids[b]) for b in range(len(ids)) if b != a)[:10]
         assert [t for _, t in sorted(got[tid])] == [t for _, t in order]
+
+
+def test_cross_validate_means_match_manual_folds(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    rng = np.random.default_rng(11)
+    rows = [(str(i), float(x), float(y), int(x + 0.5 * y + rng.normal() > 0))
+            for i, (x, y) in enumerate(rng.normal(size=(300, 2)))]
+    df = spark.createDataFrame(rows, "k string, a double, b double, label int")
+    data = clf.with_folds(clf.assemble(df, ["a", "b"]), ["k"], folds=3)
+    lr = LogisticRegression(maxIter=10)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 1.0]).build()
+    cv = clf.cross_validate(data, lr, grid, clf.auc_evaluator(), parallelism=4, folds=3)
+    for j, pmap in enumerate(grid):
+        manual = []
+        for i in range(3):
+            model = lr.fit(data.where(F.col("fold") != i), pmap)
+            manual.append(clf.auc_evaluator().evaluate(model.transform(data.where(F.col("fold") == i))))
+        assert cv.avg_metrics[j] == pytest.approx(sum(manual) / 3)
+    assert cv.best_index == int(np.argmax(cv.avg_metrics))
