@@ -96,8 +96,12 @@ def repair_cold_start_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- popularity baseline
 
 def popularity_baseline_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision@5, MAP and NDCG@10 of recommending the most played unseen songs."""
-    split = with_rating_split(clean_rating_rows(spark, data_dir))
+    """Precision@5, MAP and NDCG@10 of recommending the most played unseen songs.
+
+    The split is read four times (popularity, seen songs, users, held-out
+    songs), so it is materialised once.
+    """
+    split = materialize(with_rating_split(clean_rating_rows(spark, data_dir)))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     ranking = rec.popularity_ranking(train, "song_id", "play_count")
