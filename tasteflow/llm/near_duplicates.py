@@ -139,7 +139,9 @@ class WeightedSampler:
         self.table = np.zeros((0, 1 << 16), np.float32)
 
     def levels(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.round(np.log(counts) / STEP).astype(np.int64) + self.idf[bucket_of(hashes)]
+        """Logarithms of the weights in steps. Frequencies count as 1 + log, so that a phrase said
+        a hundred times doesn't outweigh the rest of a text."""
+        return np.round(np.log1p(np.log(counts)) / STEP).astype(np.int64) + self.idf[bucket_of(hashes)]
 
     def _values(self, rows: int) -> np.ndarray:
         """The logarithms of the values to minimise, by level above the lowest and triple."""
