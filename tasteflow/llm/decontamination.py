@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteflow.llm.text import read_corpus, split_words, whole_text
+from tasteflow.llm.text import read_corpus, split_words, whole_text, with_rows_as_ids
 from tasteflow.session import materialize
 
 FOUND = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>"
@@ -144,6 +144,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``find_benchmark_passages`` doesn't find contaminated."""
+    clean = find_benchmark_passages(with_rows_as_ids(docs), benchmark).where(~F.col("contaminated"))
+    return clean.select("doc_id.*")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words that repeat benchmark passages, the items they come from, and the verdict."""
     found = find_benchmark_passages(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))

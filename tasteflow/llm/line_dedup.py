@@ -18,19 +18,13 @@ def _hashes(value: Column, names: tuple[str, str]) -> list[Column]:
     return [F.xxhash64(value).alias(names[0]), F.xxhash64(F.lit(1), value).alias(names[1])]
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
-    """Drop lines found in at least ``min_docs`` documents, except in the last of them.
+def _without_shared_lines(docs: DataFrame, carried: list[str], min_docs: int, min_chars: int) -> DataFrame:
+    """The columns ``carried``, then ``text``, ``n_lines`` and ``n_dropped``, for every row.
 
-    A line's key is the line without blanks at both ends and with A-Z in lower
-    case; keys under ``min_chars`` characters are never dropped. The document
-    with the largest ``doc_id`` keeps its lines of a shared key.
-
-    Returns one row per input row: ``doc_id``, ``text`` (the lines kept, joined
-    by line feeds), ``n_lines`` and ``n_dropped``. A null or empty text is one
-    empty line. Rows with the same ``doc_id`` count as one document. Rows
-    without a ``doc_id`` are not counted and keep all lines.
+    Carried columns go by number in between, so that their names can't clash.
     """
-    texts = docs.select(docs["doc_id"], whole_text(docs).alias("text"))
+    own = [docs[name].alias(f"own{i}") for i, name in enumerate(carried)]
+    texts = docs.select(docs["doc_id"], whole_text(docs).alias("text"), *own)
     lines = texts.select(
         "doc_id", F.xxhash64("text").alias("version"),
         F.posexplode(F.split("text", "\n")).alias("position", "line"))
@@ -50,13 +44,34 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
               .withColumn("lines", F.split("text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     return marked.select(
-        "doc_id",
+        *(F.col(f"own{i}").alias(name) for i, name in enumerate(carried)),
         F.when(F.col("dropped").isNull(), F.col("text"))
         .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
+def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
+    """Drop lines found in at least ``min_docs`` documents, except in the last of them.
+
+    A line's key is the line without blanks at both ends and with A-Z in lower
+    case; keys under ``min_chars`` characters are never dropped. The document
+    with the largest ``doc_id`` keeps its lines of a shared key.
+
+    Returns one row per input row: ``doc_id``, ``text`` (the lines kept, joined
+    by line feeds), ``n_lines`` and ``n_dropped``. A null or empty text is one
+    empty line. Rows with the same ``doc_id`` count as one document. Rows
+    without a ``doc_id`` are not counted and keep all lines.
+    """
+    return _without_shared_lines(docs, ["doc_id"], min_docs, min_chars)
+
+
+def replace_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
+    """``docs`` with the same columns and rows, and texts as ``drop_shared_lines`` leaves them."""
+    others = [name for name in docs.columns if name != "text"]
+    return _without_shared_lines(docs, others, min_docs, min_chars).select(*docs.columns)
+
+
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, the lines dropped as shared, and a digest of the text kept."""
     kept = drop_shared_lines(read_corpus(spark, data_dir))

@@ -283,6 +283,15 @@ def _separate(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(~same).select("node", "pivot")
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest id.
+
+    Of repeated rows with that id, one stays.
+    """
+    first = find_near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept"))
+    return docs.join(first, docs["doc_id"] == first["kept"], "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the smallest id among its exact and near copies."""
     return find_near_duplicates(read_corpus(spark, data_dir))

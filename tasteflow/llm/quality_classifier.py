@@ -175,7 +175,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> Column:
 
 def is_held_out(doc_id: Column) -> Column:
     """A fifth of the documents, kept from fitting to measure the model."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def drop_low_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that a model fitted on ``labelled`` and ``labels`` scores at least ``threshold``."""
+    model = fit_quality_model(labelled, labels.where(~is_held_out(labels["doc_id"])))
+    return docs.where(score_quality(docs, model) >= threshold)
 
 
 def quality_score_report(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

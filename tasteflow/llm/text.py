@@ -37,3 +37,11 @@ def whole_text(docs: DataFrame) -> Column:
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def with_rows_as_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` for an operator that goes row by row, with each whole row in place of its id.
+
+    The operator then hands every column through, whatever its name.
+    """
+    return docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("doc_id"), docs["text"])
