@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads the session's checkpoint directory (``spark.checkpoint.dir``); jobs
     write intermediate tables and streaming progress below it so that they
-    survive the loss of an executor.
+    survive the loss of an executor. Only a session that runs in one process
+    gets a temporary folder if none is set.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", sc.master):
+        root = tempfile.mkdtemp(prefix="tasteflow-checkpoints-")
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a folder shared by the cluster")
