@@ -7,19 +7,21 @@ there, and the ids of pieces seen before come from a table of bounded size.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 #: White space before a blank, where a cut is not safe without a closer look.
 BLANK_RUN = re.compile(r"\s |\x00")
 SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
-MAX_PIECES = 400_000
+MAX_PIECES = 1_000_000
 BATCH_BYTES = 1 << 20
 
 
@@ -99,3 +101,15 @@ def byte_level_encoder(path: str) -> PieceEncoder:
                 for piece in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     return PieceEncoder(encode, cut_before_blanks)
+
+
+#: How byte-level tokenizers of this family split text before merging bytes.
+WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+@cache
+def load_ranks(path: str) -> tiktoken.Encoding:
+    """The encoding of a rank file, without special tokens; about twice as fast as the other library."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteflow.llm.encoding import byte_level_encoder, tokenizer_path
+from tasteflow.llm.encoding import load_ranks, tokenizer_path
 from tasteflow.llm.text import read_corpus, whole_text
 
 PACKED = pa.schema([
@@ -83,9 +83,10 @@ def pack(lengths: list[int], size: int) -> list[list[Segment]]:
     return packed
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, padding: int = 50256) -> DataFrame:
-    """Encode whole texts and pack them into rows of ``size`` token ids.
+def pack_documents(docs: DataFrame, ranks: str, size: int = 2048, padding: int = 50256) -> DataFrame:
+    """Encode whole texts with a rank file and pack them into rows of ``size`` token ids.
 
+    Special strings in a text are ordinary text.
     Documents that Spark hands over in one Arrow batch are packed together.
     Returns one row per sequence: ``doc_ids`` and ``starts`` (per segment, its
     document and its first token there), ``cu_seqlens`` (where segments begin,
@@ -97,10 +98,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, padding: i
     packed as often as they occur.
     """
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer)
+        encoding = load_ranks(ranks)
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
-            tokens = [np.frombuffer(ids, "<i4") for ids in encoder.ids(batch["text"].to_pylist())]
+            tokens = [np.array(encoding.encode_ordinary(text), "<i4") for text in batch["text"].to_pylist()]
             packed = pack([len(ids) for ids in tokens], size)
             for first in range(0, len(packed), ROWS):
                 rows = []
@@ -123,4 +124,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, padding: i
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus as packed sequences of 2,048 tokens."""
-    return pack_documents(read_corpus(spark, data_dir), tokenizer_path("byte_bpe_50k.json"))
+    return pack_documents(read_corpus(spark, data_dir), tokenizer_path("byte_bpe_50k.tiktoken"))
