@@ -19,9 +19,9 @@ def _hashes(value: Column, names: tuple[str, str]) -> list[Column]:
 
 
 def _without_shared_lines(docs: DataFrame, carried: list[str], min_docs: int, min_chars: int) -> DataFrame:
-    """The columns ``carried``, then ``text``, ``n_lines`` and ``n_dropped``, for every row.
+    """For every row ``text``, ``n_lines``, ``n_dropped`` and the columns ``carried``.
 
-    Carried columns go by number in between, so that their names can't clash.
+    Carried columns are called ``own0``, ``own1`` and so on, so that their names can't clash.
     """
     own = [docs[name].alias(f"own{i}") for i, name in enumerate(carried)]
     texts = docs.select(docs["doc_id"], whole_text(docs).alias("text"), *own)
@@ -44,7 +44,7 @@ def _without_shared_lines(docs: DataFrame, carried: list[str], min_docs: int, mi
               .withColumn("lines", F.split("text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     return marked.select(
-        *(F.col(f"own{i}").alias(name) for i, name in enumerate(carried)),
+        *(f"own{i}" for i in range(len(carried))),
         F.when(F.col("dropped").isNull(), F.col("text"))
         .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -63,13 +63,15 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     empty line. Rows with the same ``doc_id`` count as one document. Rows
     without a ``doc_id`` are not counted and keep all lines.
     """
-    return _without_shared_lines(docs, ["doc_id"], min_docs, min_chars)
+    cleaned = _without_shared_lines(docs, ["doc_id"], min_docs, min_chars)
+    return cleaned.select(F.col("own0").alias("doc_id"), "text", "n_lines", "n_dropped")
 
 
 def replace_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """``docs`` with the same columns and rows, and texts as ``drop_shared_lines`` leaves them."""
-    others = [name for name in docs.columns if name != "text"]
-    return _without_shared_lines(docs, others, min_docs, min_chars).select(*docs.columns)
+    cleaned = _without_shared_lines(docs, docs.columns, min_docs, min_chars)
+    return cleaned.select(*(F.col("text" if name == "text" else f"own{i}").alias(name)
+                            for i, name in enumerate(docs.columns)))
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
