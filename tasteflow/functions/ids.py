@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Full-string patterns of the three id kinds.
-USER_ID_PATTERN = "^[0-9a-f]{40}$"
-SONG_ID_PATTERN = "^SO[0-9A-Z]{16}$"
-TRACK_ID_PATTERN = "^TR[0-9A-Z]{16}$"
-QUOTED_TRACK_ID_PATTERN = "^'TR[0-9A-Z]{16}'$"
+USER_ID_PATTERN = r"^[0-9a-f]{40}\z"
+SONG_ID_PATTERN = r"^SO[0-9A-Z]{16}\z"
+TRACK_ID_PATTERN = r"^TR[0-9A-Z]{16}\z"
+QUOTED_TRACK_ID_PATTERN = r"^'TR[0-9A-Z]{16}'\z"
 
 
 def _matches(col: Column | str, pattern: str) -> Column:

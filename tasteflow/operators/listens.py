@@ -42,11 +42,11 @@ def deduplicate_events(listens: DataFrame) -> DataFrame:
     The minimum of (received_at, payload...) per event picks the first
     delivery and, should two deliveries of one id arrive at the same instant
     with different payloads, breaks the tie by the payload (nulls first), so
-    the result never depends on partitioning.  It is an ordinary aggregate,
-    combined map-side before the shuffle on event_id.
+    the result never depends on partitioning.  Few events are delivered twice,
+    so rows are shuffled first and sorted once, not before the shuffle as well.
     """
     order = ["received_at", "played_at", "uid", "song_id", "action", "ms_played"]
-    first = listens.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_e"))
+    first = listens.repartition("event_id").groupBy("event_id").agg(F.min(F.struct(*order)).alias("_e"))
     return first.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in order]) \
         .select(*EVENT_COLUMNS)
 
@@ -191,3 +191,18 @@ def merge_play_counts(base: DataFrame, new_plays: DataFrame) -> DataFrame:
     return merged.select("uid", "song_id",
                          (F.coalesce(F.col("_old"), F.lit(0))
                           + F.coalesce(F.col("_new"), F.lit(0))).cast("bigint").alias("play_count"))
+
+
+def merge_new_events(current: str, events: DataFrame, target: str) -> DataFrame:
+    """Add the play events that the table in folder ``current`` doesn't hold yet; write it to ``target``.
+
+    Each folder holds the ``profile`` and the ids of the ``applied_events``, so
+    merging events again leaves the profile as it is.
+    """
+    spark = events.sparkSession
+    applied = spark.read.parquet(f"{current}/applied_events")
+    new = events.join(applied, "event_id", "left_anti")
+    merged = merge_play_counts(spark.read.parquet(f"{current}/profile"), new.select("uid", "song_id"))
+    merged.write.parquet(f"{target}/profile")
+    applied.unionByName(new.select("event_id")).write.parquet(f"{target}/applied_events")
+    return spark.read.parquet(f"{target}/profile")

@@ -195,14 +195,10 @@ def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar other users per user by cosine of learned user factors."""
     ratings = _all_ratings(spark, data_dir)
     model = _fit_explicit(ratings)
-    near = rec.nearest_by_cosine(model.userFactors, "user_index", NEIGHBOURS)
-    users = ratings.select("uid", "user_index").distinct()
-    named = (near.join(users, "user_index")
-             .join(users.select(F.col("uid").alias("other_uid"),
-                                F.col("user_index").alias("other")), "other"))
-
-    w = Window.partitionBy("uid").orderBy(F.col("similarity").desc(), F.col("other_uid").asc())
-    return named.select("uid", F.row_number().over(w).cast("int").alias("rank"), "other_uid",
+    users = ratings.select("uid", F.col("user_index").alias("id")).distinct()
+    named = model.userFactors.join(users, "id").select(F.col("uid").alias("id"), "features")
+    near = rec.nearest_by_cosine(named, "uid", NEIGHBOURS, key_type="string")
+    return near.select("uid", F.col("rank").cast("int").alias("rank"), F.col("other").alias("other_uid"),
                         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("similarity")))
                         .alias("similarity"))
 

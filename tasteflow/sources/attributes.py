@@ -8,7 +8,6 @@ read with a trustworthy schema.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,12 +95,6 @@ def family_schemas(attributes: DataFrame) -> dict[str, T.StructType | UnknownTyp
     return out
 
 
-def features_path(attributes_path: str) -> str:
-    """Data file of a sidecar in the usual export layout: the ``.attributes`` suffix
-    is removed and the ``attributes`` folder becomes ``features``."""
-    return re.sub("attributes", "features", re.sub(r"\.attributes", "", attributes_path))
-
-
 def read_feature_table(spark: SparkSession, path: str, schema: T.StructType,
                        fmt: str = "parquet") -> DataFrame:
     """Scan one family's feature table with the schema its sidecar declares.

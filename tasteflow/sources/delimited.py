@@ -21,11 +21,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan headered CSV and infer column types (an extra pass over the data)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def write_delimited(df: DataFrame, path: str, header: bool, sep: str = ",",
                     mode: str = "errorifexists") -> None:
     """Write a directory of delimited text files; by default fails if ``path`` exists."""

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["taste_triplets", "listens", "track_metadata", "genre_assignments",
-          "spectral_features", "audio_attributes", "mismatch_log", "accepted_log"]
+          "spectral_features", "audio_attributes", "mismatch_log", "accepted_log", "signups"]
 
 
 def data_root() -> Path:

@@ -220,18 +220,31 @@ def test_hash_split_is_stable_under_repartitioning(spark):
     assert abs(share - 0.8) <= 3 * math.sqrt(0.16 / len(a))
 
 
-def test_column_helpers_and_feature_path(spark):
-    from tasteflow.operators.columns import project_columns, select_features
-    from tasteflow.sources.attributes import features_path
-
-    df = spark.createDataFrame([("t", "g", 1.0, 2.0, 3.0)], "track_id string, genre string, a double, b double, c double")
-    assert select_features(df, exclude=["b"]) == ["a", "c"]
-    assert project_columns(df, keep=["a", "track_id"], rename={"a": "x"}).columns == ["x", "track_id"]
-    assert features_path("/m/audio/attributes/fam-v1.0.attributes.csv") == "/m/audio/features/fam-v1.0.csv"
-
-
 def test_drop_correlated_removes_later_duplicates(spark):
     rows = [(float(i), 2.0 * i + 1, float((i * 7) % 5)) for i in range(20)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
     out, kept = profiling.drop_correlated(df, ["a", "b", "c"])
     assert kept == ["a", "c"] and out.columns == ["a", "c"]
+
+
+def test_sweep_over_no_rows_has_every_threshold(spark):
+    out = metrics.threshold_sweep(spark.createDataFrame([], "label int, score double"), [0.2, 0.5]).collect()
+    assert [(r.threshold, r.tp, r.tn, r.precision) for r in out] == [(0.2, 0, 0, None), (0.5, 0, 0, None)]
+
+
+def test_ids_end_with_their_last_character(spark):
+    from tasteflow.functions.ids import is_user_id
+
+    rows = spark.createDataFrame([("a" * 40,), ("a" * 40 + "\n",)], "uid string")
+    assert [r[0] for r in rows.select(is_user_id("uid")).collect()] == [True, False]
+
+
+def test_merging_events_again_changes_nothing(spark, tmp_path):
+    from tasteflow.operators.listens import merge_new_events
+
+    spark.createDataFrame([("u", "s", 3)], "uid string, song_id string, play_count bigint").write.parquet(f"{tmp_path}/0/profile")
+    spark.createDataFrame([], "event_id bigint").write.parquet(f"{tmp_path}/0/applied_events")
+    events = spark.createDataFrame([(1, "u", "s"), (2, "v", "s")], "event_id bigint, uid string, song_id string")
+    for i in range(2):
+        merged = merge_new_events(f"{tmp_path}/{i}", events, f"{tmp_path}/{i + 1}")
+        assert sorted(map(tuple, merged.collect())) == [("u", "s", 4), ("v", "s", 1)]

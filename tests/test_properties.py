@@ -146,6 +146,13 @@ def test_nearest_by_cosine_matches_brute_force(spark):
         assert mine == want
 
 
+def test_equal_vectors_have_the_smallest_ids_as_neighbours(spark):
+    factors = spark.createDataFrame([(i, [0.1, 0.7, 0.3]) for i in range(40)], "id int, features array<double>")
+    for block_rows in (40, 7):
+        got = rec.nearest_by_cosine(factors, "u", 10, block_rows=block_rows).where("u = 39").orderBy("rank").collect()
+        assert [r.other for r in got] == list(range(10))
+
+
 def test_recommend_top_songs_laws(spark, sf001):
     out = recommend.recommend_top_songs(spark, sf001).collect()
     played = {(r.uid, r.song_id) for r in recommend._all_ratings(spark, sf001).collect()}
