@@ -13,11 +13,17 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tasteflow.operators.cleaning import flagged_keys, remove_flagged
+from tasteflow.operators.genres import genre_counts, label_features
 from tasteflow.plans import features, labels, taste
-from tasteflow.plans.common import CLEAN_RATINGS_AND_GENRES_CTE
-from tasteflow.session import new_work_dir
+from tasteflow.plans.common import CLEAN_RATINGS_AND_GENRES_CTE, parsed_logs
+from tasteflow.session import materialize, new_work_dir
 from tasteflow.sources.delimited import write_delimited, write_parquet
+from tasteflow.sources.exports import parse_export
+from tasteflow.sources.tables import GENRE_ASSIGNMENTS, TASTE_TRIPLETS, table_path
 
 log = logging.getLogger(__name__)
 
@@ -83,3 +89,48 @@ UNION ALL SELECT 'user_activity', count(DISTINCT uid) FROM clean
 UNION ALL SELECT 'indexed_ratings', count(*) FROM ratings
 UNION ALL SELECT 'genre_track_counts', count(DISTINCT coalesce(genre, chr(0) || 'null')) FROM clean_genres
 UNION ALL SELECT 'labeled_features', count(*) FROM labeled"""
+
+
+# ---------------------------------------------------------------- raw text exports
+
+SPECTRAL_SCHEMA = T.StructType([T.StructField(name, T.DoubleType()) for name in features.SPECTRAL_FEATURES]
+                               + [T.StructField(features.ID_COLUMN, T.StringType())])
+
+
+def prepare_exports(lines: DataFrame, mismatches: DataFrame, accepted: DataFrame, out_dir: str) -> DataFrame:
+    """Load play counts, genre labels and spectral features from text lines, clean and join them.
+
+    ``lines`` has ``source`` ('plays', 'genres' or 'spectral') and ``line``.
+    Writes below ``out_dir``: the rejected lines with their source, the cleaned
+    play counts, the tracks per genre and the labelled features. Returns one row
+    per source: loaded rows, rejected lines and prepared rows.
+    """
+    formats = {
+        "plays": (TASTE_TRIPLETS, "\t", ["uid", "song_id"], "uid\tsong_id\tcount"),
+        "genres": (GENRE_ASSIGNMENTS, "\t", ["track_id"], "track_id\tgenre"),
+        "spectral": (SPECTRAL_SCHEMA, ",", [features.ID_COLUMN], None),
+    }
+    parsed = {source: materialize(parse_export(lines.where(F.col("source") == source), *form))
+              for source, form in formats.items()}
+    loaded = {source: rows.where(~F.col("rejected")).select("row.*") for source, rows in parsed.items()}
+
+    bad = [rows.where("rejected").select(F.lit(source).alias("source"), "line") for source, rows in parsed.items()]
+    write_parquet(bad[0].unionByName(bad[1]).unionByName(bad[2]), f"{out_dir}/rejected_lines")
+
+    plays = materialize(remove_flagged(loaded["plays"], flagged_keys(mismatches, accepted, "song_id"), "song_id"))
+    genres = materialize(remove_flagged(loaded["genres"], flagged_keys(mismatches, accepted, "track_id"), "track_id"))
+    labelled = materialize(label_features(genres, loaded["spectral"], features.SPECTRAL_FEATURES))
+    write_delimited(plays, f"{out_dir}/clean_taste_profile", header=True)
+    write_delimited(genre_counts(genres), f"{out_dir}/genre_track_counts", header=False)
+    write_delimited(labelled, f"{out_dir}/labeled_features", header=True)
+
+    rows = [(source, loaded[source].count(), parsed[source].where("rejected").count(), prepared.count())
+            for source, prepared in (("plays", plays), ("genres", genres), ("spectral", labelled))]
+    return lines.sparkSession.createDataFrame(
+        rows, "source string, loaded_rows bigint, rejected_lines bigint, prepared_rows bigint")
+
+
+def prepare_from_text_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the preparation from raw text exports and count loaded, rejected and prepared rows."""
+    lines = spark.read.parquet(table_path(data_dir, "text_exports"))
+    return prepare_exports(lines, *parsed_logs(spark, data_dir), new_work_dir(spark, "text-exports"))
