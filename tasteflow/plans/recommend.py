@@ -1,21 +1,25 @@
 """Recommender jobs: the rating split and its cold-start repair, a popularity
 baseline, explicit ALS with ranking evaluation, top-k recommendations,
-similar listeners and an implicit-feedback recommender over the listen feed."""
+similar listeners and songs, an implicit-feedback recommender over the listen
+feed, and new releases that suit a user's taste."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasteflow.functions.hashing import hash_percent
+from tasteflow.functions.ids import unquote
 from tasteflow.models import recommendation as rec
 from tasteflow.operators import metrics, sampling
+from tasteflow.operators.cleaning import validate_feature_rows
 from tasteflow.operators.indexing import index_column
 from tasteflow.operators.listens import deduplicate_events
-from tasteflow.plans.common import CLEAN_RATINGS_CTE, clean_rating_rows
+from tasteflow.plans.common import CLEAN_RATINGS_CTE, clean_rating_rows, clean_taste
+from tasteflow.plans.features import ID_COLUMN, SPECTRAL_FEATURES, spectral_table
 from tasteflow.plans.taste import indexed_ratings
 from tasteflow.session import materialize
-from tasteflow.sources.tables import read_table
+from tasteflow.sources.tables import read_table, table_path
 
 SPLIT_SEED = 100
 TRAIN_PERCENT = 80
@@ -30,6 +34,7 @@ IMPLICIT_ITERATIONS = 10
 TOP_K_EVAL = 10
 TOP_K_RECOMMEND = 5
 NEIGHBOURS = 10
+SUGGESTED_RELEASES = 5
 
 
 def with_rating_split(ratings: DataFrame) -> DataFrame:
@@ -176,19 +181,37 @@ def _all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(ratings)
 
 
+def _ranked_songs(best: DataFrame, users: DataFrame, songs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best scored songs per user under their own ids, ties by song_id ascending."""
+    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("song_id").asc())
+    named = best.join(users.select("uid", "user_index"), "user_index").join(
+        songs.select("song_id", "song_index"), "song_index")
+    return (named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("uid", F.col("rank").cast("int"), "song_id", F.col("score").cast("float")))
+
+
 def recommend_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five highest-predicted songs per user among songs the user has not played."""
     ratings = _all_ratings(spark, data_dir)
     model = _fit_explicit(ratings)
-    top = rec.recommend_unseen(model, ratings.select("user_index"), ratings, TOP_K_RECOMMEND,
-                               "user_index", "song_index")
-    users = ratings.select("uid", "user_index").distinct()
-    songs = ratings.select("song_id", "song_index").distinct()
-    named = top.join(users, "user_index").join(songs, "song_index")
+    best = rec.best_unseen(model, ratings.select("user_index"), ratings, TOP_K_RECOMMEND,
+                           "user_index", "song_index")
+    return _ranked_songs(best, ratings.select("uid", "user_index").distinct(),
+                         ratings.select("song_id", "song_index").distinct(), TOP_K_RECOMMEND)
 
-    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("song_id").asc())
-    return named.select("uid", F.row_number().over(w).cast("int").alias("rank"), "song_id",
-                        F.col("score").cast("float").alias("score"))
+
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar other songs per song by cosine of learned song factors."""
+    ratings = _all_ratings(spark, data_dir)
+    songs = ratings.select("song_id", F.col("song_index").alias("id")).distinct()
+    named = _fit_explicit(ratings).itemFactors.join(songs, "id").select(F.col("song_id").alias("id"), "features")
+    near = rec.nearest_by_cosine(named, "song_id", NEIGHBOURS, key_type="string", keep_zero=True)
+    return near.select("song_id", F.col("rank").cast("int").alias("rank"),
+                       F.col("other").alias("other_song_id"), _within_one("similarity"))
+
+
+def _within_one(similarity: str) -> Column:
+    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(similarity))).alias(similarity)
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +222,7 @@ def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     named = model.userFactors.join(users, "id").select(F.col("uid").alias("id"), "features")
     near = rec.nearest_by_cosine(named, "uid", NEIGHBOURS, key_type="string")
     return near.select("uid", F.col("rank").cast("int").alias("rank"), F.col("other").alias("other_uid"),
-                        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("similarity")))
-                        .alias("similarity"))
+                        _within_one("similarity"))
 
 
 # ---------------------------------------------------------------- implicit feedback
@@ -217,10 +239,55 @@ def implicit_listen_recommender(spark: SparkSession, data_dir: str) -> DataFrame
                         ALS_REG, implicit=True)
     heard = (events.select("uid", "song_id").distinct()
              .join(users, "uid").join(songs, "song_id").select("user_index", "song_index"))
-    top = rec.recommend_unseen(model, users.select("user_index"), heard, TOP_K_EVAL,
-                               "user_index", "song_index")
-    named = top.join(users, "user_index").join(songs, "song_index")
+    best = rec.best_unseen(model, users.select("user_index"), heard, TOP_K_EVAL,
+                           "user_index", "song_index")
+    return _ranked_songs(best, users, songs, TOP_K_EVAL)
 
-    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("song_id").asc())
-    return named.select("uid", F.row_number().over(w).cast("int").alias("rank"), "song_id",
-                        F.col("score").cast("float").alias("score"))
+
+# ---------------------------------------------------------------- new releases
+
+def sound_tastes(plays: DataFrame, links: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per user the play-weighted mean ``features`` of the tracks behind the songs they play.
+
+    ``plays`` has uid, song_id and play_count, ``links`` song_id and track_id,
+    and ``tracks`` track_id and ``features``. Tracks are summed up per song
+    first, so each play row meets one row at most.
+    """
+    def total(weight: Column) -> list[Column]:
+        return [F.sum(weight * F.get("features", F.lit(i))).alias(f"f{i}") for i in range(len(SPECTRAL_FEATURES))]
+
+    names = [f"f{i}" for i in range(len(SPECTRAL_FEATURES))]
+    songs = (links.select("song_id", "track_id").distinct().join(tracks, "track_id").groupBy("song_id")
+             .agg(F.count("*").alias("n"), *total(F.lit(1.0)))
+             .select("song_id", "n", F.array(*names).alias("features")))
+    sums = (plays.where("play_count > 0").join(songs, "song_id").groupBy("uid")
+            .agg(F.sum(F.col("play_count") * F.col("n")).alias("n"), *total(F.col("play_count"))))
+    return sums.select("uid", F.array(*[F.col(name) / F.col("n") for name in names]).alias("features"))
+
+
+def new_releases_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new releases per user that sound most like the songs they play.
+
+    Features are standardised over the known tracks, those whose spectral row
+    is valid; a feature that never varies counts as 0.
+    """
+    spectral, names = spectral_table(spark, data_dir)
+    valid = validate_feature_rows(spectral, names, ID_COLUMN).where(F.col("reason").isNull())
+    known = valid.dropDuplicates([ID_COLUMN]).select(unquote(ID_COLUMN).alias("track_id"), *names)
+    stats = known.agg(*[f(name).alias(f"{f.__name__}_{name}") for name in names
+                        for f in (F.avg, F.stddev_pop, F.min, F.max)]).first()
+
+    def standardised(name: str) -> Column:
+        if not (stats[f"stddev_pop_{name}"] and stats[f"max_{name}"] > stats[f"min_{name}"]):
+            return F.lit(0.0)
+        return (F.col(name) - F.lit(stats[f"avg_{name}"])) / F.lit(stats[f"stddev_pop_{name}"])
+
+    features = F.array(*map(standardised, names)).alias("features")
+    releases = (spark.read.parquet(table_path(data_dir, "new_releases")).dropna(subset=names)
+                .dropDuplicates(["track_id"]).select(F.col("track_id").alias("id"), features))
+    tastes = materialize(sound_tastes(clean_taste(spark, data_dir), read_table(spark, data_dir, "track_metadata"),
+                                      known.select("track_id", features)))
+    near = rec.nearest_by_cosine(tastes.select(F.col("uid").alias("id"), "features"), "uid", SUGGESTED_RELEASES,
+                                 key_type="string", among=releases, keep_zero=True)
+    return near.select("uid", F.col("rank").cast("int").alias("rank"), F.col("other").alias("track_id"),
+                       _within_one("similarity"))
