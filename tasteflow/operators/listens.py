@@ -4,8 +4,8 @@ aggregates, sketches and the merge of new plays into a taste profile.
 Times are TIMESTAMP values (instants); calendar days and hours are taken in
 UTC from the microsecond epoch value, so results do not depend on the
 session time zone.  One user can own a third of all events, so nothing is
-windowed over a whole user: sessions are built per (user, day) and stitched
-across days through small per-day summaries.
+windowed over a whole user: sessions are built per (user, hour) and stitched
+across hours through small per-hour summaries.
 """
 
 from __future__ import annotations
@@ -66,31 +66,31 @@ def late_events(events: DataFrame) -> DataFrame:
 def sessionize(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of signed-in listening separated by more than ``gap_minutes`` of silence.
 
-    Per (uid, day) the events are ordered and compared with their
-    predecessor; a day's first event looks back to the last event of the
-    user's previous active day through a per-day summary.  Session numbers
-    are running counts of session starts, again offset by earlier days, so
-    the only per-user windows run over per-day rows.
+    Per (uid, hour) the events are ordered and compared with their
+    predecessor; an hour's first event looks back to the last event of the
+    user's previous active hour through a per-hour summary.  Session numbers
+    are running counts of session starts, again offset by earlier hours, so
+    the only per-user windows run over per-hour rows.
     """
     gap = gap_minutes * 60 * 1_000_000
     ev = (events.where(F.col("uid").isNotNull())
           .select("uid", "event_id", "song_id", "played_at", "ms_played",
                   F.unix_micros("played_at").alias("_t"))
-          .withColumn("_d", F.floor(F.col("_t") / F.lit(MICROS_PER_DAY))))
-    in_day = Window.partitionBy("uid", "_d").orderBy("_t", "event_id")
-    ev = ev.withColumn("_prev", F.lag("_t").over(in_day))
-    days = ev.groupBy("uid", "_d").agg(F.max("_t").alias("_last"))
-    by_day = Window.partitionBy("uid").orderBy("_d")
-    days = days.withColumn("_prev_last", F.lag("_last").over(by_day))
-    ev = ev.join(days.select("uid", "_d", "_prev_last"), ["uid", "_d"], "inner")
+          .withColumn("_hour", F.floor(F.col("_t") / F.lit(MICROS_PER_HOUR))))
+    in_hour = Window.partitionBy("uid", "_hour").orderBy("_t", "event_id")
+    ev = ev.withColumn("_prev", F.lag("_t").over(in_hour))
+    hours = ev.groupBy("uid", "_hour").agg(F.max("_t").alias("_last"))
+    by_hour = Window.partitionBy("uid").orderBy("_hour")
+    hours = hours.withColumn("_prev_last", F.lag("_last").over(by_hour))
+    ev = ev.join(hours.select("uid", "_hour", "_prev_last"), ["uid", "_hour"], "inner")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     ev = ev.withColumn("_start", (prev.isNull() | ((F.col("_t") - prev) > gap)).cast("int"))
-    starts = ev.groupBy("uid", "_d").agg(F.sum("_start").alias("_n"))
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    starts = ev.groupBy("uid", "_hour").agg(F.sum("_start").alias("_n"))
+    before = by_hour.rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     ev = (ev.withColumn("_local", F.sum("_start").over(
-              in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-          .join(starts.select("uid", "_d", "_offset"), ["uid", "_d"], "inner")
+              in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+          .join(starts.select("uid", "_hour", "_offset"), ["uid", "_hour"], "inner")
           .withColumn("_session", F.col("_offset") + F.col("_local")))
     return ev.groupBy("uid", "_session").agg(
         F.min("played_at").alias("session_start"),

@@ -100,3 +100,35 @@ def test_prepare_all_rerun_leaves_complete_tables(spark, sf0001):
     second = prepare_all(spark, sf0001, out)
     assert first.rows == second.rows and len(first.rows) == 6
     assert set(first.rejected_families) == {"mvd", "rh"}
+
+
+def test_refreshed_factors_match_a_fold_in_of_all_plays(spark):
+    """Two batches and one give the factors that the merged play counts give."""
+    from tasteflow.models.foldin import fold_in_users
+    from tasteflow.operators.interactions import share_ratings
+    from tasteflow.streaming import refresh
+
+    base = spark.createDataFrame([("u1", "s1", 3), ("u1", "s3", 1), ("u3", "s2", 4)], "uid string, song_id string, play_count int")
+    songs = spark.createDataFrame([("s1", 0), ("s2", 1), ("s3", 2)], "song_id string, song_index int")
+    factors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [0.2, 0.9])], "id int, features array<float>")
+    counts = spark.createDataFrame([("u1", "s1", 4), ("u1", "s3", 1), ("u2", "s1", 1), ("u2", "s3", 1)],
+                                   "uid string, song_id string, play_count int")
+    want = {r.uid: [round(x, 6) for x in r.features] for r in fold_in_users(
+        share_ratings(counts).join(songs, "song_id"), factors, 2, 0.1).collect()}
+    for parts in ([ROWS], [ROWS[:4], ROWS[4:]]):
+        root = tempfile.mkdtemp(prefix="refresh-")
+        refresh.start_profile(base, f"{root}/tables")
+        for number, rows in enumerate(parts):
+            _write_feed(spark, f"{root}/feed", rows, f"part{number}")
+            refresh.refresh_user_factors(spark, f"{root}/feed/*/*.parquet", f"{root}/tables", f"{root}/checkpoint",
+                                         factors, songs, 2, 0.1).awaitTermination()
+        found = refresh.read_refreshed_factors(spark, f"{root}/tables").collect()
+        assert {r.uid: [round(x, 6) for x in r.features] for r in found} == want
+
+
+def test_a_feed_of_late_events_gives_empty_tables(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    _write_feed(spark, f"{root}/feed", ROWS[4:5], "part1")
+    feed.ingest_listens(spark, f"{root}/feed/*/*.parquet", f"{root}/tables", f"{root}/c").awaitTermination()
+    assert feed.read_events(spark, f"{root}/tables").count() == 0
+    assert feed.close_hourly(spark, f"{root}/tables").count() == 0
