@@ -226,3 +226,74 @@ def test_cross_validate_means_match_manual_folds(spark):
             manual.append(clf.auc_evaluator().evaluate(model.transform(data.where(F.col("fold") == i))))
         assert cv.avg_metrics[j] == pytest.approx(sum(manual) / 3)
     assert cv.best_index == int(np.argmax(cv.avg_metrics))
+
+
+def test_songs_that_tie_at_the_cut_are_all_candidates(spark):
+    """Equal songs beyond the end of the model's first list still count, and names decide."""
+    ratings = spark.createDataFrame([(u, i, 1.0) for u in range(3) for i in range(u, 40, 3)], "u int, i int, r double")
+    model = rec.fit_als(ratings, "u", "i", "r", rank=2, max_iter=2)
+
+    class EqualSongs:
+        """Gives every song the score 1, listing those with high numbers first."""
+        itemFactors = model.itemFactors
+
+        @staticmethod
+        def recommendForUserSubset(users, n):
+            songs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(1.0).cast("float").alias("rating"))
+                              for i in range(39, -1, -1)][:n])
+            return users.select("u", songs.alias("recommendations"))
+
+    best = rec.best_unseen(EqualSongs, ratings.select("u"), ratings, 5, "u", "i").collect()
+    assert {(r.u, r.i) for r in best} == {(u, i) for u in range(3) for i in range(40) if (i - u) % 3}
+
+
+def test_similar_songs_laws(spark, sf001):
+    songs = {r.song_id for r in recommend._all_ratings(spark, sf001).select("song_id").distinct().collect()}
+    found = recommend.similar_songs(spark, sf001).collect()
+    by_song = {}
+    for r in sorted(found, key=lambda r: r.rank):
+        by_song.setdefault(r.song_id, []).append(r)
+    assert set(by_song) == songs
+    pairs = {(r.song_id, r.other_song_id): r.similarity for r in found}
+    for song, rows in by_song.items():
+        assert [r.rank for r in rows] == list(range(1, min(10, len(songs) - 1) + 1))
+        assert len({r.other_song_id for r in rows} - {song}) == len(rows)
+        assert all((-a.similarity, a.other_song_id) < (-b.similarity, b.other_song_id) for a, b in zip(rows, rows[1:]))
+        assert all(pairs.get((r.other_song_id, song), r.similarity) == pytest.approx(r.similarity) for r in rows)
+
+
+def test_new_releases_match_brute_force(spark, sf0001):
+    def table(name):
+        return spark.read.parquet(f"{sf0001}/{name}.parquet").toPandas()
+
+    names = features.SPECTRAL_FEATURES
+    bad = {r.MSD_TRACKID for r in features.validate_spectral_features(spark, sf0001).collect()}
+    known = table("spectral_features").drop_duplicates("MSD_TRACKID")
+    known = known[~known["MSD_TRACKID"].isin(bad)].set_index("MSD_TRACKID")[names]
+    mean, deviation = known.mean(), known.std()
+    sounds = ((known - mean) / deviation).rename(index=lambda track: track[1:-1])
+    links = table("track_metadata").merge(sounds, left_on="track_id", right_index=True)
+    plays = recommend.clean_taste(spark, sf0001).where("play_count > 0").toPandas().merge(links, on="song_id")
+    tastes = plays[names].mul(plays["play_count"], axis=0).groupby(plays["uid"]).sum()
+    releases = table("new_releases").dropna(subset=names).set_index("track_id")[names]
+    releases = (releases - mean) / deviation
+    unit = [frame.div(np.linalg.norm(frame, axis=1), axis=0) for frame in (tastes, releases)]
+    similar = unit[0] @ unit[1].T
+    want = {uid: sorted(zip(-row, row.index))[:5] for uid, row in similar.iterrows()}
+    got = {}
+    for r in sorted(recommend.new_releases_for_users(spark, sf0001).collect(), key=lambda r: r.rank):
+        got.setdefault(r.uid, []).append((-r.similarity, r.track_id))
+    assert got.keys() == want.keys()
+    for uid, rows in want.items():
+        assert [track for _, track in got[uid]] == [track for _, track in rows]
+        assert [s for s, _ in got[uid]] == pytest.approx([s for s, _ in rows])
+
+
+def test_missing_genres_laws(spark, sf0001):
+    found = classify.predict_missing_genres(spark, sf0001).collect()
+    usable = {r.track_id: r.genre for r in labels.clean_genre_labels(spark, sf0001).collect() if (r.genre or "").strip()}
+    bad = {r.MSD_TRACKID for r in features.validate_spectral_features(spark, sf0001).collect()}
+    tracks = {r[0][1:-1] for r in features.spectral_table(spark, sf0001)[0].select("MSD_TRACKID").collect() if r[0] not in bad}
+    assert sorted(r.track_id for r in found) == sorted(tracks - set(usable))
+    genres = set(usable.values())
+    assert all(r.genre in genres and 1 / len(genres) - 1e-9 <= r.probability <= 1 for r in found)
