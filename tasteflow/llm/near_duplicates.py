@@ -9,13 +9,13 @@ band of samples are candidates; the similarity of their whole texts decides.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasteflow.llm.components import connected_components
@@ -36,8 +36,8 @@ LEAST_IDF = 0.8
 #: Of 64 sampled bits, as many may differ between candidates. Texts of similarity 0.8 differ
 #: in 6.4 on average and in more than 17 once in 20,000 cases.
 MAX_BITS_APART = 17
-#: Documents of each band that the others are compared with once the first was.
-PIVOTS = 8
+#: Documents of each band that the others are compared with in the first rounds, and in every later one.
+PIVOTS = (1, 8, 64, 512)
 
 MAX_KNOWN = 500_000
 RUN_BYTES = 1 << 20
@@ -191,35 +191,29 @@ def _sketch_udf(idf: Broadcast) -> Callable:
 def _similarity_udf(idf: Broadcast) -> Callable:
     def similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shingler, sampler = Shingler(), WeightedSampler(idf.value)
-        for left, right in batches:
-            texts = [text for pair in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist())
-                     for text in pair]
-            found: list[float] = []
-            for first in range(0, len(texts), 256):
-                run = texts[first:first + 256]
+        for sides in batches:
+            # A text is in many pairs of a batch, but cut into shingles once.
+            texts = pa.concat_arrays([side.cast(pa.large_binary()) for side in sides]).dictionary_encode()
+            sets: list[tuple[np.ndarray, np.ndarray]] = []
+            for run in in_runs(texts.dictionary.to_pylist()):
                 owners, hashes, counts = shingler(run)
                 weights = np.exp(sampler.levels(hashes, counts) * STEP)
                 ends = np.searchsorted(owners, np.arange(len(run) + 1))
-                for i in range(0, len(run), 2):
-                    a, b = slice(ends[i], ends[i + 1]), slice(ends[i + 1], ends[i + 2])
-                    _, in_a, in_b = np.intersect1d(hashes[a], hashes[b], assume_unique=True, return_indices=True)
-                    shared = np.minimum(weights[a][in_a], weights[b][in_b]).sum()
-                    weighted = shared / max(weights[a].sum() + weights[b].sum() - shared, 1e-9)
-                    plain = len(in_a) / max(a.stop - a.start + b.stop - b.start - len(in_a), 1)
-                    found.append(float(max(weighted, plain)))
+                sets += [(hashes[a:b], weights[a:b]) for a, b in zip(ends, ends[1:])]
+            totals = [weights.sum() for _, weights in sets]
+            found: list[float] = []
+            for a, b in texts.indices.to_numpy().reshape(2, -1).T.tolist():
+                (left, left_weights), (right, right_weights) = sets[a], sets[b]
+                _, in_left, in_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+                shared = np.minimum(left_weights[in_left], right_weights[in_right]).sum()
+                weighted = shared / max(totals[a] + totals[b] - shared, 1e-9)
+                plain = len(in_left) / max(len(left) + len(right) - len(in_left), 1)
+                found.append(float(max(weighted, plain)))
             yield pa.array(found, pa.float64())
 
     return F.arrow_udf(similarity, "double")
 
 
-def _candidates(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Pairs of a band's members and its pivots, the more central one as the pivot."""
-    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("pivot_bits")))
-    later = (F.struct(-F.col("central"), "node") > F.struct(-F.col("pivot_central"), "pivot"))
-    return (members.join(pivots, "band").where(later & (apart <= MAX_BITS_APART))
-            .select("node", "pivot").distinct())
-
-
 def _links(pairs: DataFrame, texts: DataFrame, similarity: Callable, threshold: float) -> DataFrame:
     """The pairs whose whole texts are similar. The pivots' texts come first, while rows are narrow."""
     left = texts.select(F.col("doc_id").alias("node"), F.col("text").alias("node_text"))
@@ -228,6 +222,49 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Callable, threshold:
                        .where(similarity("node_text", "pivot_text") >= threshold).select("node", "pivot"))
 
 
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of bands that hold several groups, with their own group and the band's largest."""
+    members = members.join(groups, "node", "left").select(
+        "node", "bits", "band", "central", F.coalesce("component", "node").alias("group"))
+    largest = (members.groupBy("band", "group").agg(F.count("*").alias("size"))
+               .groupBy("band").agg(F.max_by("group", "size").alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    return materialize(members.join(largest, "band"))
+
+
+def _groups(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What links between members of one band connect, as ``node`` and ``component``.
+
+    In each round the most central members of every band become pivots, and
+    ``compare`` finds their links to members of other groups. A pivot is done
+    with its band then. Rounds end when the members left in each band are one
+    group, so every pair of a band is either compared or connected by others.
+    Pivots come from outside a band's largest group: that group's own pairs
+    need no work, however large it is.
+    """
+    order = Window.partitionBy("band").orderBy(F.desc("central"), "node")
+    members = members.withColumns({"group": F.col("node"), "largest": F.lit(None)})
+    tried = links = groups = None
+    for count in chain(PIVOTS, repeat(PIVOTS[-1])):
+        pivots = materialize(
+            members.where(~F.col("group").eqNullSafe(F.col("largest")))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+            .select("band", *(F.col(name).alias(f"pivot_{name}") for name in ("node", "bits", "group"))))
+        near = F.bit_count(F.col("bits").bitwiseXOR(F.col("pivot_bits"))) <= MAX_BITS_APART
+        pairs = (members.join(pivots, "band").where(near & (F.col("group") != F.col("pivot_group")))
+                 .select(F.greatest("node", "pivot_node").alias("node"), F.least("node", "pivot_node").alias("pivot"))
+                 .distinct())
+        pairs = materialize(pairs.join(tried, ["node", "pivot"], "left_anti") if tried else pairs)
+        tried = tried.unionByName(pairs) if tried else pairs
+        found = compare(pairs)
+        links = links.unionByName(found) if links else found
+        groups = connected_components(links)
+        served = pivots.select("band", F.col("pivot_node").alias("node"))
+        members = _still_apart(members.join(served, ["band", "node"], "left_anti"), groups)
+        if members.isEmpty():
+            return groups
+
+
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group documents whose texts are equal or nearly so.
 
@@ -238,9 +275,8 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Returns one row per input row: ``doc_id`` and ``class_id``, the smallest id
     of its group. Equal texts are one text from the start, so copies cost
-    nothing further. Within a band, texts are compared with its most central
-    text, then those still apart from it with the next seven; no band is
-    expanded into all pairs. Null texts count as empty, and empty ones are
+    nothing further. Any two texts that share a band are compared, unless their
+    samples differ too much or other links connect them already. Null texts count as empty, and empty ones are
     copies of each other. Rows with one id and different texts are grouped by
     each text.
     """
@@ -258,31 +294,13 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     crowded = materialize(members.join(sizes, "band"))
     central = crowded.groupBy("node").agg(F.sum("size").alias("central"))
     crowded = materialize(crowded.join(central, "node").drop("size"))
-    order = Window.partitionBy("band").orderBy(F.desc("central"), "node")
-    pivots = materialize(crowded.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).select(
-        "band", "place", *(F.col(name).alias(new) for name, new in
-                           (("node", "pivot"), ("bits", "pivot_bits"), ("central", "pivot_central")))))
-
     similarity = _similarity_udf(idf)
-    tried = materialize(_candidates(crowded, pivots.where("place = 1")))
-    links = _links(tried, texts, similarity, threshold)
-    groups = connected_components(links)
-    apart = _separate(_candidates(crowded, pivots.where("place > 1")).join(tried, ["node", "pivot"], "left_anti"), groups)
-    groups = connected_components(links.unionByName(_links(apart, texts, similarity, threshold)))
+    groups = _groups(crowded, lambda pairs: _links(pairs, texts, similarity, threshold))
 
     named = sketches.select("doc_id", "digest", "digest2").join(distinct.drop("sketch"), ["digest", "digest2"])
     return named.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
 
 
-def _separate(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs that no group holds together yet."""
-    for side in ("node", "pivot"):
-        own = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-        pairs = pairs.join(own, side, "left")
-    same: Column = F.coalesce("node_group", "node") == F.coalesce("pivot_group", "pivot")
-    return pairs.where(~same).select("node", "pivot")
-
-
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the one with the smallest id.
 
