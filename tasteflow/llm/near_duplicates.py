@@ -125,7 +125,8 @@ class WeightedSampler:
     """Consistent weighted samples of shingle sets.
 
     A hash function picks for each shingle one of 65,536 drawn triples (r, c, beta) of the
-    sampling scheme; the smallest value over a text's shingles is its sample.
+    sampling scheme; the smallest value over a text's shingles and the hash of the shingle
+    that gave it are its sample. Long texts use up the triples, so that values alone would agree.
     As weights come in steps, the values of all triples are tabulated by weight.
     """
 
@@ -136,7 +137,7 @@ class WeightedSampler:
         self.beta = draw.random(1 << 16)
         self.idf = idf
         self.lowest = int(idf.min())
-        self.table = np.zeros((0, 1 << 16), np.float32)
+        self.table = np.zeros((0, 1 << 16), np.uint64)
 
     def levels(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Logarithms of the weights in steps. Frequencies count as 1 + log, so that a phrase said
@@ -144,11 +145,16 @@ class WeightedSampler:
         return np.round(np.log1p(np.log(counts)) / STEP).astype(np.int64) + self.idf[bucket_of(hashes)]
 
     def _values(self, rows: int) -> np.ndarray:
-        """The logarithms of the values to minimise, by level above the lowest and triple."""
+        """The logarithms of the values to minimise, by level above the lowest and triple.
+
+        They are the upper halves of integers in the same order.
+        """
         if rows > len(self.table):
             weight = (np.arange(rows)[:, None] + self.lowest) * STEP
             log_y = self.r * (np.floor(weight / self.r + self.beta) - self.beta)
-            self.table = (self.log_c - log_y - self.r).astype(np.float32)
+            bits = (self.log_c - log_y - self.r).astype(np.float32).view(np.uint32)
+            ordered = np.where(bits >> np.uint32(31), ~bits, bits | np.uint32(1 << 31))
+            self.table = ordered.astype(np.uint64) << np.uint64(32)
         return self.table.ravel()
 
     def __call__(self, owners: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -157,10 +163,10 @@ class WeightedSampler:
         values, rows = self._values(int(levels.max()) + 1), (levels << 16).astype(np.uint32)
         firsts = np.flatnonzero(np.diff(owners, prepend=-1))
         short = (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        samples = np.empty((len(firsts), SAMPLES), np.float32)
+        samples = np.empty((len(firsts), SAMPLES), np.uint64)
         for i in range(SAMPLES):
-            triples = (short * np.uint32(_MIX[WORDS + i] >> np.uint64(32) | np.uint64(1))) >> np.uint32(16)
-            samples[:, i] = np.minimum.reduceat(values[rows + triples], firsts)
+            drawn = short * np.uint32(_MIX[WORDS + i] >> np.uint64(32) | np.uint64(1))
+            samples[:, i] = np.minimum.reduceat(values[rows + (drawn >> np.uint32(16))] | drawn, firsts)
         return samples
 
 
@@ -176,7 +182,7 @@ def _sketch_udf(idf: Broadcast) -> Callable:
                 owners, hashes, counts = shingler(texts)
                 found: list[dict | None] = [None] * len(texts)
                 if len(owners):
-                    samples = scramble(sampler(owners, hashes, counts).view(np.uint32).astype(np.uint64) + np.uint64(1))
+                    samples = scramble(sampler(owners, hashes, counts))
                     keys = (samples.reshape(-1, BANDS, ROWS) * _MIX[-ROWS:]).sum(axis=2, dtype=np.uint64)
                     keys = scramble(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                     bits = np.packbits((samples >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view(np.int64)[:, 0]

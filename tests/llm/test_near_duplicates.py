@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tasteflow.llm import near_duplicates
@@ -51,6 +52,16 @@ def test_every_pair_of_a_crowded_band_counts(make_docs, monkeypatch):
     assert _classes(make_docs(texts)) == {i: i - i % 2 for i in range(60)}
 
 
+def test_samples_of_very_long_texts_agree_as_often_as_their_shingles():
+    hashes = np.random.default_rng(9).integers(1 << 48, size=500_000, dtype=np.uint64)
+    texts = [np.sort(part) for part in (hashes[:200_000], hashes[20_000:220_000], hashes[300_000:])]
+    sampler = near_duplicates.WeightedSampler(np.zeros(near_duplicates.COUNT_BUCKETS, np.int16))
+    owners, everything = np.repeat(np.arange(3), 200_000), np.concatenate(texts)
+    first, copy, other = sampler(owners, everything, np.ones(600_000, np.int64))
+    assert (first == copy).mean() > 0.6
+    assert (first == other).mean() < 0.1
+
+
 def test_a_repeated_phrase_does_not_link_texts(make_docs):
     draw = random.Random(6)
     texts = [" ".join(str(draw.random()) for _ in range(60)) + " say it again" * 400 for _ in range(6)]
