@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasteflow.llm.components import connected_components
 from tasteflow.llm.text import read_corpus, split_words, whole_text
-from tasteflow.session import materialize
+from tasteflow.session import materialize, new_work_dir
 
 WORDS = 5
 BANDS, ROWS = 16, 4
@@ -222,8 +222,8 @@ def _similarity_udf(idf: Broadcast) -> Callable:
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: Callable, threshold: float) -> DataFrame:
     """The pairs whose whole texts are similar. The pivots' texts come first, while rows are narrow."""
-    left = texts.select(F.col("doc_id").alias("node"), F.col("text").alias("node_text"))
-    right = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
+    left = texts.select("node", F.col("text").alias("node_text"))
+    right = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
     return materialize(pairs.join(right, "pivot").join(left, "node")
                        .where(similarity("node_text", "pivot_text") >= threshold).select("node", "pivot"))
 
@@ -271,49 +271,75 @@ def _groups(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> Da
             return groups
 
 
-def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Group documents whose texts are equal or nearly so.
+def _with_digests(docs: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns of ``docs`` and two digests that tell its texts apart."""
+    text = whole_text(docs)
+    return docs.select(*columns, F.xxhash64(text).alias("digest"), F.xxhash64(F.lit(1), text).alias("digest2"))
 
-    Two texts are linked if the weighted or the plain Jaccard similarity of
-    their five-word shingles is at least ``threshold``; groups are what links
-    connect. Words are runs of ASCII letters and digits and non-ASCII characters, with A-Z in
-    lower case.
 
-    Returns one row per input row: ``doc_id`` and ``class_id``, the smallest id
-    of its group. Equal texts are one text from the start, so copies cost
-    nothing further. Any two texts that share a band are compared, unless their
-    samples differ too much or other links connect them already. Null texts count as empty, and empty ones are
-    copies of each other. Rows with one id and different texts are grouped by
-    each text.
+def _group_texts(docs: DataFrame, threshold: float) -> DataFrame:
+    """The digests of each distinct text, the smallest id of its rows, and the number of its group.
+
+    Texts are numbered here, as ids can be null or stand for several texts.
     """
     spark = docs.sparkSession
-    texts = docs.select(docs["doc_id"], whole_text(docs).alias("text"))
-    idf = spark.sparkContext.broadcast(idf_levels(texts))
-    sketches = materialize(texts.select(
-        "doc_id", F.xxhash64("text").alias("digest"), F.xxhash64(F.lit(1), "text").alias("digest2"),
-        _sketch_udf(idf)("text").alias("sketch")))
-    distinct = sketches.groupBy("digest", "digest2").agg(
-        F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch"))
+    text = whole_text(docs).alias("text")
+    idf = spark.sparkContext.broadcast(idf_levels(docs.select(text)))
+    distinct = materialize(
+        _with_digests(docs, docs["doc_id"], _sketch_udf(idf)(text).alias("sketch")).groupBy("digest", "digest2")
+        .agg(F.min("doc_id").alias("least_id"), F.any_value("sketch").alias("sketch"))
+        .withColumn("node", F.monotonically_increasing_id()))
 
     members = distinct.select("node", "sketch.bits", F.explode("sketch.bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     crowded = materialize(members.join(sizes, "band"))
     central = crowded.groupBy("node").agg(F.sum("size").alias("central"))
     crowded = materialize(crowded.join(central, "node").drop("size"))
-    similarity = _similarity_udf(idf)
+
+    folder = new_work_dir(spark, "near-duplicates")
+    wanted = distinct.join(crowded, "node", "left_semi").select("node", "digest", "digest2")
+    (_with_digests(docs, text).join(wanted, ["digest", "digest2"]).select("node", "text")
+     .dropDuplicates(["node"]).write.parquet(folder))
+    texts, similarity = spark.read.schema("node long, text string").parquet(folder), _similarity_udf(idf)
     groups = _groups(crowded, lambda pairs: _links(pairs, texts, similarity, threshold))
+    return materialize(distinct.join(groups, "node", "left").select(
+        "digest", "digest2", "least_id", F.coalesce("component", "node").alias("group")))
+
 
-    named = sketches.select("doc_id", "digest", "digest2").join(distinct.drop("sketch"), ["digest", "digest2"])
-    return named.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
+def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Group documents whose texts are equal or nearly so.
+
+    Two texts are linked if the weighted or the plain Jaccard similarity of
+    their five-word shingles is at least ``threshold``; groups are what links
+    connect. Words are runs of ASCII letters and digits and non-ASCII characters, with A-Z in
+    lower case.
+
+    Returns one row per input row: ``doc_id`` and ``class_id``, the smallest id
+    of its group, which is null if no row of the group has an id. Equal texts
+    are one text from the start, so copies cost nothing further. Any two texts
+    that share a band are compared, unless their samples differ too much or
+    other links connect them already. Null texts count as empty, and empty ones
+    are copies of each other. Rows with one id and different texts are grouped
+    by each text.
+    """
+    texts = _group_texts(docs, threshold)
+    classes = materialize(texts.groupBy("group").agg(F.min("least_id").alias("class_id")))
+    named = texts.join(classes, "group").select("digest", "digest2", "class_id")
+    return _with_digests(docs, docs["doc_id"]).join(named, ["digest", "digest2"]).select("doc_id", "class_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest id.
+    """The rows of ``docs`` without near-duplicates: of each group one with the smallest id.
 
-    Of repeated rows with that id, one stays.
+    Rows without an id stay only where no row of their group has one. Groups
+    are told apart by text, so texts that share only their id all stay.
     """
-    first = find_near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept"))
-    return docs.join(first, docs["doc_id"] == first["kept"], "left_semi").dropDuplicates(["doc_id"])
+    rank = F.struct(F.col("least_id").isNull(), "least_id", "digest", "digest2")
+    first = _group_texts(docs, 0.8).groupBy("group").agg(F.min(rank).alias("first")).select("first.*")
+    rows = _with_digests(docs, docs["doc_id"], F.struct(*(docs[name] for name in docs.columns)).alias("row"))
+    same = [rows[name].eqNullSafe(first[other]) for name, other in
+            (("doc_id", "least_id"), ("digest", "digest"), ("digest2", "digest2"))]
+    return rows.join(first, same, "left_semi").dropDuplicates(["digest", "digest2"]).select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

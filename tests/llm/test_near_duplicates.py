@@ -75,3 +75,15 @@ def test_odd_rows(odd_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3, 4, 5, 7, 8]
     assert find_near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_shared_one(make_docs):
+    base = [" ".join(f"t{text}w{n}" for n in range(80)) for text in range(5)]
+    texts = [base[0], base[0] + " end", base[1], base[2], base[3], base[3], base[4]]
+    docs = make_docs(texts, [None, None, 3, 3, None, 5, None])
+    kept = [(row.doc_id, row.text) for row in keep_one_of_each(docs).collect()]
+    assert len(kept) == 5
+    assert {(3, base[1]), (3, base[2]), (5, base[3]), (None, base[4])} < set(kept)
+    assert set(kept) & {(None, texts[0]), (None, texts[1])}
+    assert sorted(map(str, ((row.doc_id, row.class_id) for row in find_near_duplicates(docs).collect()))) == sorted(
+        map(str, [(None, None), (None, None), (3, 3), (3, 3), (None, 5), (5, 5), (None, None)]))
