@@ -29,18 +29,20 @@ def fit_languages(labelled: DataFrame, max_rows: int = 500, dictionary_bytes: in
     up to ``dictionary_bytes``. Rows with a null ``lang`` or text are left out.
     """
     known = labelled.select("lang", "text").dropna()
-    counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    chance = F.lit(float(max_rows)) / F.col("rows")
+    counts = {row["lang"]: row["rows"] for row in known.groupBy("lang").agg(F.count("*").alias("rows")).collect()}
+    if not counts:
+        return {}
+    chance = F.create_map(*(F.lit(item) for lang, rows in counts.items() for item in (lang, max_rows / rows)))
     bucket = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    lines = (known.join(counts, "lang").where(bucket < chance)
-             .select("lang", "rows", F.explode(F.split("text", "\n")).alias("line"))
-             .select("lang", "rows", F.lower(F.left("line", F.lit(dictionary_bytes))).alias("line")).distinct())
+    lines = (known.where(bucket < chance[F.col("lang")])
+             .select("lang", F.explode(F.split("text", "\n")).alias("line"))
+             .select("lang", F.lower(F.left("line", F.lit(dictionary_bytes))).alias("line")).distinct())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("line"), "line")
     chosen = (lines.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLED_LINES)
-              .orderBy(F.desc("rows"), "lang", "place"))
-    texts: dict[str, bytes] = {}
+              .orderBy("place"))
+    texts = dict.fromkeys(sorted(counts, key=lambda lang: (-counts[lang], lang)), b"")
     for row in chosen.toLocalIterator():
-        text = texts.get(row["lang"], b"")
+        text = texts[row["lang"]]
         if len(text) < dictionary_bytes:
             texts[row["lang"]] = (text + row["line"].encode() + b"\n")[:dictionary_bytes]
     return texts
