@@ -30,9 +30,9 @@ PIECE_BYTES = bytes(10 if code in ENDS else 32 if code == 9 else code + 32 if 65
                     for code in range(256))
 
 #: Bytes of text whose phrases are counted together before they are sent on.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 #: Bytes of text for each part that counts are added up in.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 COUNTS = "lang string, gram string, n long"
 #: Factors that tell the places of words in a sequence apart.
 PLACES = np.random.default_rng(3).integers(1 << 62, size=16, dtype=np.uint64) | np.uint64(1)
