@@ -89,7 +89,11 @@ def _style(value: Column) -> Column:
 
 
 def _spans(kind: str, strict: bool, matches: str, gaps: str) -> Column:
-    """The matches with their places and votes, from the texts between them."""
+    """The matches that hold with their places and votes, from the texts between them.
+
+    A text can be one long list of numbers of which few hold, so the list of
+    spans is copied only for those.
+    """
     def step(state: Column, i: Column) -> Column:
         value, gap = F.get(matches, i), F.get(gaps, i)
         start = state["at"] + F.length(gap)
@@ -97,13 +101,14 @@ def _spans(kind: str, strict: bool, matches: str, gaps: str) -> Column:
         before = F.lower(F.right(gap, F.lit(30)))
         found = F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-            F.lit(strict).alias("rule"), _holds(kind, value, strict).alias("holds"),
+            F.lit(strict).alias("rule"),
             _is_listed(kind, value).alias("listed"),
             F.when(before.rlike(CUES[kind]), True).when(before.rlike(OTHER_CUES), False).alias("cue"),
             _style(value).alias("style"), F.least(F.length(_digits(value)), F.lit(20)).alias("size"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(found)).alias("spans"))
+        spans = F.when(_holds(kind, value, strict), F.concat(state["spans"], F.array(found))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,rule:boolean,holds:boolean,"
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,rule:boolean,"
                           "listed:boolean,cue:boolean,style:string,size:int>>")
     steps = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1),
                         F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
@@ -126,8 +131,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     spans = {strict: F.concat(*(_spans(kind, strict, name, f"{name}_gaps")
                                 for (kind, is_strict), name in names.items() if is_strict == strict))
              for strict in (True, False)}
-    found = found.select("doc_id", *(F.filter(spans[strict], lambda span: span["holds"]).alias(name)
-                                     for strict, name in ((True, "base"), (False, "wide"))))
+    found = found.select("doc_id", spans[True].alias("base"), spans[False].alias("wide"))
     apart = F.filter("wide", lambda new: ~F.exists(
         "base", lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])))
     return found.select("doc_id", "base", apart.alias("wide"))

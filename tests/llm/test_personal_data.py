@@ -1,4 +1,5 @@
 import re
+import time
 
 from tasteflow.llm.personal_data import find_personal_data
 
@@ -42,3 +43,11 @@ def test_odd_rows(odd_docs):
     assert all(row.spans == [] for row in find_personal_data(odd_docs).collect())
     assert find_personal_data(odd_docs).count() == 10
     assert find_personal_data(odd_docs.limit(0)).count() == 0
+
+
+def test_a_text_full_of_numbers_ends_soon(make_docs):
+    numbers = ", ".join(str(10 + i % 90) for i in range(100_000))  # a made-up table of numbers
+    began = time.monotonic()
+    [row] = find_personal_data(make_docs([numbers + " mail me@example.org"])).collect()
+    assert time.monotonic() - began < 60
+    assert [tuple(span) for span in row.spans] == [("email", len(numbers) + 6, len(numbers) + 20)]
