@@ -107,6 +107,26 @@ def byte_level_encoder(path: str) -> PieceEncoder:
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+#: White space as the pattern reads it, in runs too long for the library's pattern search.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def encode_plain(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text without special tokens.
+
+    A run of white space is one piece for the pattern, apart from its last
+    character if text follows. Long runs are cut out here and encoded whole.
+    """
+    ids: list[int] = []
+    start = 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 @cache
 def load_ranks(path: str) -> tiktoken.Encoding:
     """The encoding of a rank file, without special tokens; about twice as fast as the other library."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteflow.llm.encoding import load_ranks, tokenizer_path
+from tasteflow.llm.encoding import encode_plain, load_ranks, tokenizer_path
 from tasteflow.llm.text import read_corpus, whole_text
 
 PACKED = pa.schema([
@@ -101,7 +101,7 @@ def pack_documents(docs: DataFrame, ranks: str, size: int = 2048, padding: int =
         encoding = load_ranks(ranks)
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
-            tokens = [np.array(encoding.encode_ordinary(text), "<i4") for text in batch["text"].to_pylist()]
+            tokens = [np.array(encode_plain(encoding, text), "<i4") for text in batch["text"].to_pylist()]
             packed = pack([len(ids) for ids in tokens], size)
             for first in range(0, len(packed), ROWS):
                 rows = []

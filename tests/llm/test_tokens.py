@@ -1,11 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tasteflow.llm.bpe import LongPieceEncoder, encode_and_decode
-from tasteflow.llm.encoding import load_ranks, tokenizer_path
+from tasteflow.llm.encoding import LONG_BLANKS, encode_plain, load_ranks, tokenizer_path
 from tasteflow.llm.packing import pack, pack_documents
 from tasteflow.llm.token_counts import count_tokens
 from tests.llm.conftest import ODD_TEXTS
@@ -74,3 +75,11 @@ def test_packed_rows_hold_every_token(make_docs, odd_docs):
         own = [token for (owner, _), ids in sorted(found.items()) if owner == doc for token in ids]
         assert load_ranks(ranks).decode(own) == (text or "")
     assert pack_documents(odd_docs.limit(0), ranks).count() == 0
+
+
+def test_long_runs_of_white_space_are_encoded_whole(monkeypatch):
+    encoding = load_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    assert len(encode_plain(encoding, "a" + " " * 1_000_000 + "b" + "\n" * 1_000_000)) > 1
+    monkeypatch.setattr("tasteflow.llm.encoding.LONG_BLANKS", re.compile(LONG_BLANKS.pattern.replace("10000", "2")))
+    for text in ["a    b", "  \n\n\nx", "a \t\n  ", "   !", "x　　　y", "\x1c\x1c\x1c a", "  \x85  7"]:
+        assert encode_plain(encoding, text) == encoding.encode_ordinary(text)
