@@ -45,7 +45,7 @@ def deduplicate_events(listens: DataFrame) -> DataFrame:
     the result never depends on partitioning.  Few events are delivered twice,
     so rows are shuffled first and sorted once, not before the shuffle as well.
     """
-    order = ["received_at", "played_at", "uid", "song_id", "action", "ms_played"]
+    order = ["received_at", "uid", "song_id", "played_at", "action", "ms_played"]
     first = listens.repartition("event_id").groupBy("event_id").agg(F.min(F.struct(*order)).alias("_e"))
     return first.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in order]) \
         .select(*EVENT_COLUMNS)
@@ -206,3 +206,55 @@ def merge_new_events(current: str, events: DataFrame, target: str) -> DataFrame:
     merged.write.parquet(f"{target}/profile")
     applied.unionByName(new.select("event_id")).write.parquet(f"{target}/applied_events")
     return spark.read.parquet(f"{target}/profile")
+
+
+# ---------------------------------------------------------------- recent plays
+
+HALF_LIFE_DAYS = 30
+#: Plays are weighed against this day, so that weights of different batches add up. They stay
+#: within the range of doubles for 80 years on either side.
+WEIGHED_FROM = "2000-01-01"
+
+
+def _half_lives_since(moment: Column | str) -> Column:
+    start = F.lit(f"{WEIGHED_FROM} 00:00:00+00:00").cast("timestamp")
+    moment = F.col(moment) if isinstance(moment, str) else moment
+    return (F.unix_micros(moment) - F.unix_micros(start)) / F.lit(HALF_LIFE_DAYS * 86_400_000_000.0)
+
+
+def weigh_plays(events: DataFrame) -> DataFrame:
+    """Per (uid, song_id) the sum of play weights that double every 30 days, and the latest play.
+
+    Instead of fading old plays, newer ones count more. So a sum never has to
+    be touched again: sums of two sets of events add up to that of both. A song
+    that a user only skipped has weight 0 and no latest play.
+    """
+    play = F.when(F.col("action").isin(*PLAY_ACTIONS), F.col("played_at"))
+    return (events.where(F.col("uid").isNotNull()).groupBy("uid", "song_id")
+            .agg(F.coalesce(F.sum(F.pow(F.lit(2.0), _half_lives_since(play))), F.lit(0.0)).alias("weight"),
+                 F.max(play).alias("last_play")))
+
+
+def add_weighed_plays(current: str, events: DataFrame, target: str) -> None:
+    """Write to ``target`` the weights at ``current`` with those of new events added.
+
+    Only the sums are read, not the events behind them.
+    """
+    earlier = events.sparkSession.read.parquet(current)
+    (earlier.unionByName(weigh_plays(events)).groupBy("uid", "song_id")
+     .agg(F.sum("weight").alias("weight"), F.max("last_play").alias("last_play"))
+     .write.parquet(target))
+
+
+def recent_play_shares(weights: DataFrame, scale: float = 5.0) -> DataFrame:
+    """``weights`` of played songs with ``rating``, their share of the user's weight, and ``recent_plays``.
+
+    ``recent_plays`` is the user's weight as of the latest play of all, where a
+    play at that moment counts 1.
+    """
+    latest = weights.select(F.max(_half_lives_since("last_play"))).scalar()
+    played = weights.where("weight > 0")
+    totals = played.groupBy("uid").agg(F.sum("weight").alias("total"))
+    return played.join(totals, "uid").select(
+        "uid", "song_id", (F.col("weight") / F.col("total") * scale).alias("rating"),
+        (F.col("total") * F.pow(F.lit(2.0), -latest)).alias("recent_plays"))

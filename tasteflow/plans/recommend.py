@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tasteflow.functions.hashing import hash_percent
 from tasteflow.functions.ids import unquote
 from tasteflow.models import recommendation as rec
-from tasteflow.operators import metrics, sampling
+from tasteflow.operators import listens, metrics, sampling
 from tasteflow.operators.cleaning import validate_feature_rows
 from tasteflow.operators.indexing import index_column
 from tasteflow.operators.listens import deduplicate_events
 from tasteflow.plans.common import CLEAN_RATINGS_CTE, clean_rating_rows, clean_taste
 from tasteflow.plans.features import ID_COLUMN, SPECTRAL_FEATURES, spectral_table
 from tasteflow.plans.taste import indexed_ratings
-from tasteflow.session import materialize
+from tasteflow.session import materialize, new_work_dir
 from tasteflow.sources.tables import read_table, table_path
 
 SPLIT_SEED = 100
@@ -244,6 +244,39 @@ def implicit_listen_recommender(spark: SparkSession, data_dir: str) -> DataFrame
     return _ranked_songs(best, users, songs, TOP_K_EVAL)
 
 
+# ---------------------------------------------------------------- recent taste
+
+def recent_taste_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unheard songs per listener by a factorisation of what they have played lately.
+
+    A play loses half its weight in 30 days. Weights of all but the last day's
+    deliveries are written first; that day is then added to them, as a daily
+    run would do.
+    """
+    events = materialize(deduplicate_events(read_table(spark, data_dir, "listens")))
+    is_new = F.col("received_at") > events.select(F.max("received_at") - F.expr("interval 1 day")).scalar()
+    folder = new_work_dir(spark, "recent-taste")
+    listens.weigh_plays(events.where(~is_new)).write.parquet(f"{folder}/earlier")
+    listens.add_weighed_plays(f"{folder}/earlier", events.where(is_new), f"{folder}/current")
+
+    weights = spark.read.parquet(f"{folder}/current")
+    shares = materialize(listens.recent_play_shares(weights))
+    users = materialize(index_column(shares, "uid", "user_index").select("uid", "user_index"))
+    songs = materialize(index_column(shares, "song_id", "song_index").select("song_id", "song_index"))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(users, "uid").join(songs, "song_id")
+
+    if users.isEmpty():
+        return shares.select("uid", F.lit(0).alias("rank"), "song_id", F.col("rating").cast("float").alias("score"),
+                             "recent_plays")
+    model = _fit_explicit(materialize(numbered(shares)))
+    best = rec.best_unseen(model, users.select("user_index"), numbered(weights), TOP_K_RECOMMEND,
+                           "user_index", "song_index")
+    return _ranked_songs(best, users, songs, TOP_K_RECOMMEND).join(
+        shares.select("uid", "recent_plays").distinct(), "uid")
+
+
 # ---------------------------------------------------------------- new releases
 
 def sound_tastes(plays: DataFrame, links: DataFrame, tracks: DataFrame) -> DataFrame:
