@@ -36,14 +36,14 @@ def clean_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_flagged(labels, flagged_keys(mis, acc, "track_id"), "track_id")
 
 
-def pruned_taste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows of popular songs, then of users still active among them."""
-    return prune_interactions(clean_taste(spark, data_dir), SONG_PLAYS_ABOVE, USER_ROWS_ABOVE)
+def rated(plays: DataFrame) -> DataFrame:
+    """Play-share ratings over the pruned rows: uid, song_id, play_count, user_total, rating."""
+    return share_ratings(prune_interactions(plays, SONG_PLAYS_ABOVE, USER_ROWS_ABOVE), RATING_SCALE)
 
 
 def clean_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play-share ratings over the pruned rows: uid, song_id, play_count, user_total, rating."""
-    return share_ratings(pruned_taste(spark, data_dir), RATING_SCALE)
+    """Play-share ratings of the cleaned taste profile."""
+    return rated(clean_taste(spark, data_dir))
 
 
 # Portable SQL: the parsed logs and the cleaned taste profile, as common table expressions.

@@ -13,9 +13,9 @@ from tasteflow.functions.ids import unquote
 from tasteflow.models.recommendation import nearest_by_cosine
 from tasteflow.operators import profiling
 from tasteflow.operators.cleaning import validate_feature_rows
+from tasteflow.plans.publish import saved_failures
 from tasteflow.sources.attributes import (UnknownTypeToken, family_schema, family_schemas,
                                           read_feature_table, typed_attributes)
-from tasteflow.sources.delimited import write_parquet
 from tasteflow.sources.tables import read_table, table_path
 
 SPECTRAL_FAMILY = "spectral"
@@ -138,10 +138,13 @@ def load_audio_feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- validation and profiling
 
 def validate_spectral_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spectral rows that fail a rule, with the offending column position and reason."""
+    """Spectral rows that fail a rule, with the offending column position and reason.
+
+    Valid and failing rows are written apart first.
+    """
     df, features = spectral_table(spark, data_dir)
     checked = validate_feature_rows(df, features, ID_COLUMN)
-    return checked.where(F.col("reason").isNotNull()).select(ID_COLUMN, "feature_position", "reason")
+    return saved_failures(checked, "validated_spectral").select(ID_COLUMN, "feature_position", "reason")
 
 
 def _first_position(pred: str) -> str:
@@ -162,15 +165,6 @@ SELECT MSD_TRACKID, feature_position, reason FROM (
   FROM spectral_features) WHERE reason IS NOT NULL"""
 
 
-def write_validated_spectral(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write passing rows under ``outcome=valid`` and failing rows with their reason
-    under ``outcome=quarantine``, in one pass."""
-    df, features = spectral_table(spark, data_dir)
-    checked = validate_feature_rows(df, features, ID_COLUMN)
-    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    write_parquet(checked.withColumn("outcome", outcome), out_path, partition_by=["outcome"])
-
-
 def spectral_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each spectral feature."""
     df, features = spectral_table(spark, data_dir)

@@ -13,7 +13,7 @@ from tasteflow.operators import genres, metrics, profiling, sampling
 from tasteflow.operators.indexing import dense_index
 from tasteflow.plans.common import CLEAN_GENRES_CTE, clean_genres
 from tasteflow.plans.features import SPECTRAL_FEATURES, spectral_table
-from tasteflow.sources.delimited import write_delimited
+from tasteflow.plans.publish import saved_text
 
 POSITIVE_GENRE = "Electronic"
 SPLIT_SEED = 100
@@ -39,19 +39,14 @@ CLEAN_GENRE_LABELS_SQL = "WITH " + CLEAN_GENRES_CTE + " SELECT track_id, genre F
 
 
 def genre_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled tracks per genre after mismatch removal."""
-    return genres.genre_counts(clean_genres(spark, data_dir))
+    """Labelled tracks per genre after mismatch removal, as exported to text without a header."""
+    return saved_text(genres.genre_counts(clean_genres(spark, data_dir)), "genre_track_counts", header=False)
 
 
 GENRE_TRACK_COUNTS_SQL = "WITH " + CLEAN_GENRES_CTE + """
 SELECT genre, count(track_id) AS tracks FROM clean_genres GROUP BY genre"""
 
 
-def export_genre_track_counts(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the per-genre counts as headerless comma-separated text."""
-    write_delimited(genre_track_counts(spark, data_dir), out_path, header=False)
-
-
 def genre_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks that keep more than one distinct genre after cleaning."""
     return genres.genre_conflicts(clean_genres(spark, data_dir))
@@ -70,8 +65,13 @@ def labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature table: track_id, genre and the 16 spectral features."""
-    return labeled_features(spark, data_dir)
+    """The labelled feature table: track_id, genre and the 16 spectral features.
+
+    The feature-analysis job: counts per genre are written as well, as text
+    without a header, and the table as text with one.
+    """
+    genre_track_counts(spark, data_dir)
+    return saved_text(labeled_features(spark, data_dir), "labeled_features", header=True)
 
 
 _FEATURE_LIST = ", ".join(SPECTRAL_FEATURES)
@@ -89,17 +89,6 @@ LABELED_CTE = CLEAN_GENRES_CTE + LABELED_PART
 BUILD_LABELED_FEATURES_SQL = "WITH " + LABELED_CTE + " SELECT * FROM labeled"
 
 
-def write_labeled_features(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """The feature-analysis job: write per-genre counts and the labelled feature table
-    (comma-separated text with a header)."""
-    out_dir = out_dir.rstrip("/")
-    paths = {"genre_track_counts": f"{out_dir}/genre_track_counts",
-             "labeled_features": f"{out_dir}/labeled_features"}
-    export_genre_track_counts(spark, data_dir, paths["genre_track_counts"])
-    write_delimited(labeled_features(spark, data_dir), paths["labeled_features"], header=True)
-    return paths
-
-
 def electronic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for tracks labelled exactly 'Electronic', else 0, per distinct (track, genre)."""
     pairs = labeled_features(spark, data_dir).select("track_id", "genre").distinct()
@@ -132,10 +121,15 @@ FROM labeled WHERE genre IS NOT NULL GROUP BY genre"""
 
 # ---------------------------------------------------------------- examples and splits
 
-def complete_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_binary_label(labelled: DataFrame) -> DataFrame:
     """Distinct labelled rows with every feature present, with the binary label."""
-    lf = labeled_features(spark, data_dir).distinct().dropna(subset=SPECTRAL_FEATURES)
-    return lf.withColumn("label", binary_label("genre", POSITIVE_GENRE))
+    complete = labelled.distinct().dropna(subset=SPECTRAL_FEATURES)
+    return complete.withColumn("label", binary_label("genre", POSITIVE_GENRE))
+
+
+def complete_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples that the classifiers learn from and are measured on."""
+    return with_binary_label(labeled_features(spark, data_dir))
 
 
 def naive_bayes_parameters(examples: DataFrame, features: list[str], smoothing: float,

@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 
 from tasteflow.operators.cleaning import flagged_keys, remove_flagged
 from tasteflow.operators.genres import genre_counts, label_features
+from tasteflow.operators.interactions import item_popularity, user_activity
 from tasteflow.plans import features, labels, taste
-from tasteflow.plans.common import CLEAN_RATINGS_AND_GENRES_CTE, parsed_logs
+from tasteflow.plans.common import (CLEAN_RATINGS_AND_GENRES_CTE, SONG_PLAYS_ABOVE, clean_genres, clean_taste,
+                                    parsed_logs, rated)
 from tasteflow.session import materialize, new_work_dir
 from tasteflow.sources.delimited import write_delimited, write_parquet
 from tasteflow.sources.exports import parse_export
@@ -50,17 +52,15 @@ def prepare_all(spark: SparkSession, data_dir: str, out_dir: str) -> PreparedTab
         result.paths[name] = f"{out_dir}/{name}"
         return result.paths[name]
 
-    write_parquet(taste.clean_taste_profile(spark, data_dir), path("clean_taste_profile"),
-                  mode="overwrite")
-    write_delimited(taste.song_popularity(spark, data_dir), path("song_popularity"),
+    write_parquet(clean_taste(spark, data_dir), path("clean_taste_profile"), mode="overwrite")
+    plays = spark.read.schema(TASTE_TRIPLETS).parquet(result.paths["clean_taste_profile"])
+    write_delimited(item_popularity(plays, SONG_PLAYS_ABOVE), path("song_popularity"),
                     header=False, mode="overwrite")
-    write_delimited(taste.user_activity(spark, data_dir), path("user_activity"),
-                    header=True, mode="overwrite")
-    write_parquet(taste.prepare_indexed_ratings(spark, data_dir), path("indexed_ratings"),
-                  mode="overwrite")
-    write_delimited(labels.genre_track_counts(spark, data_dir), path("genre_track_counts"),
+    write_delimited(user_activity(plays), path("user_activity"), header=True, mode="overwrite")
+    write_parquet(taste.indexed_ratings(rated(plays)), path("indexed_ratings"), mode="overwrite")
+    write_delimited(genre_counts(clean_genres(spark, data_dir)), path("genre_track_counts"),
                     header=False, mode="overwrite")
-    write_delimited(labels.build_labeled_features(spark, data_dir), path("labeled_features"),
+    write_delimited(labels.labeled_features(spark, data_dir), path("labeled_features"),
                     header=True, mode="overwrite")
 
     readers = {

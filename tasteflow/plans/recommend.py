@@ -17,6 +17,7 @@ from tasteflow.operators.indexing import index_column
 from tasteflow.operators.listens import deduplicate_events
 from tasteflow.plans.common import CLEAN_RATINGS_CTE, clean_rating_rows, clean_taste
 from tasteflow.plans.features import ID_COLUMN, SPECTRAL_FEATURES, spectral_table
+from tasteflow.plans.publish import saved_table
 from tasteflow.plans.taste import indexed_ratings
 from tasteflow.session import materialize, new_work_dir
 from tasteflow.sources.tables import read_table, table_path
@@ -143,8 +144,8 @@ FROM per_user"""
 
 def _indexed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed ratings with non-null rating, split and repaired, materialised once."""
-    ratings = indexed_ratings(clean_rating_rows(spark, data_dir)).where(F.col("rating").isNotNull())
-    return materialize(repaired_split(with_rating_split(ratings)))
+    ratings = saved_table(indexed_ratings(clean_rating_rows(spark, data_dir)), "indexed_ratings")
+    return materialize(repaired_split(with_rating_split(ratings.where(F.col("rating").isNotNull()))))
 
 
 def _fit_explicit(train: DataFrame):

@@ -10,9 +10,9 @@ from tasteflow.operators import cleaning, interactions
 from tasteflow.operators.indexing import index_column
 from tasteflow.plans.common import (CLEAN_RATINGS_CTE, CLEAN_TASTE_CTE, LOGS_CTE,
                                     SONG_PLAYS_ABOVE, USER_ROWS_ABOVE, clean_rating_rows,
-                                    clean_taste, parsed_logs)
+                                    clean_taste, parsed_logs, rated)
+from tasteflow.plans.publish import saved_failures, saved_table, saved_text
 from tasteflow.session import materialize
-from tasteflow.sources.delimited import write_delimited, write_parquet
 from tasteflow.sources.tables import read_table
 
 
@@ -65,18 +65,13 @@ FROM track_metadata t"""
 # ---------------------------------------------------------------- cleaning
 
 def clean_taste_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct play-count rows of songs that neither mismatch log names."""
-    return clean_taste(spark, data_dir)
+    """Distinct play-count rows of songs that neither mismatch log names, as written for later jobs."""
+    return saved_table(clean_taste(spark, data_dir), "clean_taste_profile")
 
 
 CLEAN_TASTE_PROFILE_SQL = "WITH " + CLEAN_TASTE_CTE + " SELECT uid, song_id, play_count FROM clean"
 
 
-def write_clean_taste_profile(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the cleaned taste profile as a Parquet table."""
-    write_parquet(clean_taste(spark, data_dir), out_path)
-
-
 def mismatched_taste_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play-count rows (repeats kept) whose song a log names, with which log names it."""
     mis, acc = parsed_logs(spark, data_dir)
@@ -94,9 +89,12 @@ WHERE EXISTS (SELECT 1 FROM mis m WHERE m.song_id = t.song_id)
 
 
 def validate_taste_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw play-count rows that break an id or count rule, with the first rule broken."""
+    """Raw play-count rows that break an id or count rule, with the first rule broken.
+
+    Valid and failing rows are written apart first.
+    """
     checked = cleaning.validate_taste_rows(read_table(spark, data_dir, "taste_triplets"))
-    return checked.where(F.col("reason").isNotNull())
+    return saved_failures(checked, "validated_taste")
 
 
 VALIDATE_TASTE_TRIPLETS_SQL = """
@@ -109,14 +107,6 @@ SELECT uid, song_id, play_count, reason FROM (
   END AS reason FROM taste_triplets) WHERE reason IS NOT NULL"""
 
 
-def write_validated_taste(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write passing rows under ``outcome=valid`` and failing rows with their reason
-    under ``outcome=quarantine``, in one pass over the input."""
-    checked = cleaning.validate_taste_rows(read_table(spark, data_dir, "taste_triplets"))
-    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    write_parquet(checked.withColumn("outcome", outcome), out_path, partition_by=["outcome"])
-
-
 # ---------------------------------------------------------------- statistics
 
 def catalog_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +156,9 @@ SELECT uid, songs, total_plays, songs / (SELECT n FROM catalog) AS catalog_share
 
 
 def song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total plays per song, songs above 100 plays only."""
-    return interactions.item_popularity(clean_taste(spark, data_dir), SONG_PLAYS_ABOVE)
+    """Total plays per song, songs above 100 plays only, as exported to text without a header."""
+    totals = interactions.item_popularity(clean_taste(spark, data_dir), SONG_PLAYS_ABOVE)
+    return saved_text(totals, "song_popularity", header=False)
 
 
 SONG_POPULARITY_SQL = "WITH " + CLEAN_TASTE_CTE + """
@@ -175,25 +166,15 @@ SELECT song_id, CAST(sum(play_count) AS BIGINT) AS total_plays FROM clean
 GROUP BY song_id HAVING sum(play_count) > 100"""
 
 
-def export_song_popularity(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write song popularity as headerless comma-separated text."""
-    write_delimited(song_popularity(spark, data_dir), out_path, header=False)
-
-
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total plays per user before any pruning."""
-    return interactions.user_activity(clean_taste(spark, data_dir))
+    """Total plays per user before any pruning, as exported to text with a header."""
+    return saved_text(interactions.user_activity(clean_taste(spark, data_dir)), "user_activity", header=True)
 
 
 USER_ACTIVITY_SQL = "WITH " + CLEAN_TASTE_CTE + """
 SELECT uid, CAST(sum(play_count) AS BIGINT) AS total_plays FROM clean GROUP BY uid"""
 
 
-def export_user_activity(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write user activity as comma-separated text with a header."""
-    write_delimited(user_activity(spark, data_dir), out_path, header=True)
-
-
 def user_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song rows per user (a row count, not a distinct count)."""
     return interactions.user_item_counts(clean_taste(spark, data_dir))
@@ -287,8 +268,15 @@ def indexed_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def prepare_indexed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, pruned ratings with dense user and song indices (rows with null rating kept)."""
-    return indexed_ratings(clean_rating_rows(spark, data_dir))
+    """Cleaned, pruned ratings with dense user and song indices (rows with null rating kept).
+
+    The recommender's preparation: exports of song popularity and user activity
+    are written as well, from one cleaned profile.
+    """
+    plays = saved_table(clean_taste(spark, data_dir), "clean_taste_profile")
+    saved_text(interactions.item_popularity(plays, SONG_PLAYS_ABOVE), "song_popularity", header=False)
+    saved_text(interactions.user_activity(plays), "user_activity", header=True)
+    return saved_table(indexed_ratings(rated(plays)), "indexed_ratings")
 
 
 PREPARE_INDEXED_RATINGS_SQL = "WITH " + CLEAN_RATINGS_CTE + """,
@@ -301,19 +289,6 @@ SELECT r.uid, r.song_id, r.play_count, r.user_total, r.rating, u.user_index, s.s
 FROM ratings r JOIN u ON r.uid = u.uid JOIN s ON r.song_id = s.song_id"""
 
 
-def write_indexed_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """The recommender's preparation: export song popularity and user activity as
-    delimited text and write the indexed ratings table as Parquet."""
-    out_dir = out_dir.rstrip("/")
-    paths = {"song_popularity": f"{out_dir}/song_popularity",
-             "user_activity": f"{out_dir}/user_activity",
-             "indexed_ratings": f"{out_dir}/indexed_ratings"}
-    export_song_popularity(spark, data_dir, paths["song_popularity"])
-    export_user_activity(spark, data_dir, paths["user_activity"])
-    write_parquet(prepare_indexed_ratings(spark, data_dir), paths["indexed_ratings"])
-    return paths
-
-
 def ranked_play_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's songs from most to least played."""
     return interactions.ranked_lists(clean_taste(spark, data_dir))

@@ -23,8 +23,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str, header: bool, sep: str = ",",
                     mode: str = "errorifexists") -> None:
-    """Write a directory of delimited text files; by default fails if ``path`` exists."""
-    df.write.mode(mode).option("header", header).option("sep", sep).csv(path)
+    """Write a directory of delimited text files; by default fails if ``path`` exists.
+
+    Blanks around values are kept, so that reading gives back what was written.
+    """
+    (df.write.mode(mode).option("header", header).option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",

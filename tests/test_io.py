@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tasteflow.plans import publish
 from tasteflow.sources import delimited
 from tasteflow.sources.attributes import family_schema, read_feature_table
 from tasteflow.sources.logs import parse_mismatch_log
@@ -38,3 +39,17 @@ def test_sidecar_schema_reads_headerless_csv(spark, sf0001):
     back = read_feature_table(spark, out, schema, fmt="csv")
     assert back.schema == source.schema
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, source.collect()), key=str)
+
+
+def test_saved_tables_come_back_as_they_were(spark):
+    rows = [("  Pop ", 1, 0.1), ("", None, 2.0), (None, 3, None), ('a "b", c', -4, 1e-9)]
+    table = spark.createDataFrame(rows, "genre string, tracks long, share double")
+    for header in (True, False):
+        saved = publish.saved_text(table, "genres", header)
+        assert sorted(map(str, saved.collect())) == sorted(map(str, table.collect()))
+        lines = spark.read.text(saved.inputFiles()).collect()
+        assert any(line[0] == "genre,tracks,share" for line in lines) == header
+    checked = table.withColumn("reason", F.when(F.col("tracks") < 0, "negative"))
+    failures = publish.saved_failures(checked, "checked")
+    assert [row["reason"] for row in failures.collect()] == ["negative"]
+    assert {name.split("outcome=")[1].split("/")[0] for name in failures.inputFiles()} <= {"valid", "quarantine"}
