@@ -9,6 +9,7 @@ band of samples are candidates; the similarity of their whole texts decides.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -33,9 +34,11 @@ STEP = 0.05
 #: The weight of a shingle that every document has; one that no other has weighs 1.
 LEAST_IDF = 0.8
 
-#: Of 64 sampled bits, as many may differ between candidates. Texts of similarity 0.8 differ
-#: in 6.4 on average and in more than 17 once in 20,000 cases.
-MAX_BITS_APART = 17
+#: So many bits of each sample are compared before texts are. Of the 64 samples, as many may
+#: differ there between candidates. Texts of similarity 0.8 differ in 12 on average and in more
+#: than 26 less than once in 20,000 cases.
+SAMPLE_BITS = 4
+MAX_SAMPLES_APART = 26
 #: Documents of each band that the others are compared with in the first rounds, and in every later one.
 PIVOTS = (1, 8, 64, 512)
 
@@ -171,8 +174,8 @@ class WeightedSampler:
 
 
 def _sketch_udf(idf: Broadcast) -> Callable:
-    """UDF for a text's band keys and one bit of each sample."""
-    kind = pa.struct([("bands", pa.list_(pa.int64())), ("bits", pa.int64())])
+    """UDF for a text's band keys and a few bits of each sample: a number for all first bits, and so on."""
+    kind = pa.struct([("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler, sampler = Shingler(), WeightedSampler(idf.value)
@@ -185,13 +188,14 @@ def _sketch_udf(idf: Broadcast) -> Callable:
                     samples = scramble(sampler(owners, hashes, counts))
                     keys = (samples.reshape(-1, BANDS, ROWS) * _MIX[-ROWS:]).sum(axis=2, dtype=np.uint64)
                     keys = scramble(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-                    bits = np.packbits((samples >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view(np.int64)[:, 0]
+                    planes = [(samples >> np.uint64(40 + i)).astype(np.uint8) & 1 for i in range(SAMPLE_BITS)]
+                    bits = np.packbits(np.hstack(planes), axis=1).view(np.int64)
                     for owner, own, bit in zip(np.unique(owners), keys.tolist(), bits.tolist()):
                         found[owner] = {"bands": own, "bits": bit}
                 rows += found
             yield pa.array(rows, kind)
 
-    return F.arrow_udf(sketch, "struct<bands:array<long>,bits:long>")
+    return F.arrow_udf(sketch, "struct<bands:array<long>,bits:array<long>>")
 
 
 def _similarity_udf(idf: Broadcast) -> Callable:
@@ -256,7 +260,8 @@ def _groups(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> Da
             members.where(~F.col("group").eqNullSafe(F.col("largest")))
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
             .select("band", *(F.col(name).alias(f"pivot_{name}") for name in ("node", "bits", "group"))))
-        near = F.bit_count(F.col("bits").bitwiseXOR(F.col("pivot_bits"))) <= MAX_BITS_APART
+        planes = (F.get("bits", F.lit(i)).bitwiseXOR(F.get("pivot_bits", F.lit(i))) for i in range(SAMPLE_BITS))
+        near = F.bit_count(reduce(Column.bitwiseOR, planes)) <= MAX_SAMPLES_APART
         pairs = (members.join(pivots, "band").where(near & (F.col("group") != F.col("pivot_group")))
                  .select(F.greatest("node", "pivot_node").alias("node"), F.least("node", "pivot_node").alias("pivot"))
                  .distinct())
