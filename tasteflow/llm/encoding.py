@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 BLANK_RUN = re.compile(r"\s |\x00")
 SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
-MAX_PIECES = 1_000_000
+#: Memory for known pieces and their ids, and what each takes besides its characters and ids.
+KNOWN_BYTES, PIECE_BYTES = 64 << 20, 150
 BATCH_BYTES = 1 << 20
 
 
@@ -63,7 +64,7 @@ def balanced(texts: list[str], most: int = BATCH_BYTES) -> Iterator[list[str]]:
 class PieceEncoder:
     """Ids of texts as little-endian 32-bit integers.
 
-    ``encode`` gives the ids of a list of pieces. At most ``MAX_PIECES`` pieces
+    ``encode`` gives the ids of a list of pieces. About ``KNOWN_BYTES`` of pieces
     and those of the current batch are held.
     """
 
@@ -71,14 +72,17 @@ class PieceEncoder:
         self.encode = encode
         self.cut = cut
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _pieces(self, texts: list[str]) -> list[list[str]]:
         pieces = [self.cut(text) for text in texts]
         distinct = set().union(*pieces)
-        if len(self.known) + len(distinct) > MAX_PIECES:
-            self.known = {}
+        if self.held > KNOWN_BYTES:
+            self.known, self.held = {}, 0
         for batch in balanced([piece for piece in distinct if piece not in self.known]):
-            self.known.update(zip(batch, self.encode(batch)))
+            ids = self.encode(batch)
+            self.known.update(zip(batch, ids))
+            self.held += PIECE_BYTES * len(batch) + sum(map(len, batch)) + sum(map(len, ids))
         return pieces
 
     def count(self, texts: list[str]) -> list[int]:
