@@ -24,7 +24,9 @@ def saved_text(table: DataFrame, name: str, header: bool) -> DataFrame:
     """``table`` as written to a new folder of comma-separated text, with the types it had."""
     path = _path(table, name)
     write_delimited(table, path, header=header)
-    return table.sparkSession.read.schema(table.schema).option("header", header).csv(path)
+    # Nothing between two separators is null, quotes with nothing inside are an empty text.
+    reader = table.sparkSession.read.schema(table.schema).option("header", header).option("nullValue", "\0")
+    return reader.csv(path)
 
 
 def saved_failures(checked: DataFrame, name: str) -> DataFrame:
