@@ -132,3 +132,19 @@ def test_a_feed_of_late_events_gives_empty_tables(spark):
     feed.ingest_listens(spark, f"{root}/feed/*/*.parquet", f"{root}/tables", f"{root}/c").awaitTermination()
     assert feed.read_events(spark, f"{root}/tables").count() == 0
     assert feed.close_hourly(spark, f"{root}/tables").count() == 0
+
+
+def test_a_redelivery_with_another_play_day_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="redelivery-")
+    src = os.path.join(root, "feed")
+    again = (1, "u1", "s9", "2026-10-03 23:00:00", "2026-10-03 23:00:05", "play", 7)
+    new = (6, "u1", "s1", "2026-10-03 10:00:00", "2026-10-03 10:00:01", "play", 5)
+    for name, rows in (("part1", ROWS[:3]), ("part2", [again, new])):
+        _write_feed(spark, src, rows, name)
+        for job in (feed.ingest_listens, feed.upsert_play_counts):
+            target, ckpt = os.path.join(root, job.__name__), os.path.join(root, job.__name__ + "-progress")
+            job(spark, src + "/*/*.parquet", target, ckpt).awaitTermination()
+    events = feed.read_events(spark, os.path.join(root, "ingest_listens")).collect()
+    assert sorted(row["event_id"] for row in events) == [1, 2, 6]
+    counts = feed.read_play_counts(spark, os.path.join(root, "upsert_play_counts")).collect()
+    assert {(row["uid"], row["song_id"]) for row in counts} == {("u1", "s1"), ("u1", "s2")}
