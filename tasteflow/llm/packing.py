@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tasteflow.llm.encoding import encode_plain, load_ranks, tokenizer_path
 from tasteflow.llm.text import read_corpus, whole_text

@@ -214,11 +214,14 @@ def mine_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, top: in
     lowest = (parts.groupBy("lang", "gram", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
               .select("lang", F.col("gram").alias("phrase"), F.col("a").cast("long").alias("a"), "cut.*"))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = lowest.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # The best of a language are among the best of each of its shares, which are ranked apart first.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    for shares in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*shares).orderBy(*order))
+        lowest = lowest.withColumn("rank", place.cast("long")).where(F.col("rank") <= top)
     totals = grams.where("size = 0").select("lang", "n")
     paths = _compact_paths(grams, longest).withColumnRenamed("gram", "phrase")
-    return best.join(totals, "lang").join(paths, ["lang", "phrase"], "left").select(
+    return lowest.join(totals, "lang").join(paths, ["lang", "phrase"], "left").select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score", F.coalesce("path", "phrase").alias("path"))
 
 
