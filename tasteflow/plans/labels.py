@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.labels import apply_threshold, binary_label
 from tasteflow.operators import genres, metrics, profiling, sampling
 from tasteflow.operators.indexing import dense_index
+from tasteflow.operators.information import rank_by_information
 from tasteflow.plans.common import CLEAN_GENRES_CTE, clean_genres
 from tasteflow.plans.features import SPECTRAL_FEATURES, spectral_table
 from tasteflow.plans.publish import saved_text
@@ -358,3 +359,11 @@ train AS (SELECT DISTINCT track_id, genre,
           FROM labeled WHERE {_bucket_sql('split', 100, 'track_id')} < 80)
 SELECT track_id, genre, label FROM train
 WHERE label = 1 OR {_bucket_sql('undersample', 100, 'track_id', 'genre')} < 10"""
+
+
+# ---------------------------------------------------------------- choice of features
+
+def informative_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spectral features by how much each adds to what the ones before it tell about genre."""
+    rows = labeled_features(spark, data_dir).dropna(subset=["genre", *SPECTRAL_FEATURES]).distinct()
+    return rank_by_information(rows, SPECTRAL_FEATURES, "genre")

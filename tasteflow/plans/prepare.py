@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tasteflow.operators.changes import play_changes
 from tasteflow.operators.cleaning import flagged_keys, remove_flagged
 from tasteflow.operators.genres import genre_counts, label_features
 from tasteflow.operators.interactions import item_popularity, user_activity
 from tasteflow.plans import features, labels, taste
-from tasteflow.plans.common import (CLEAN_RATINGS_AND_GENRES_CTE, SONG_PLAYS_ABOVE, clean_genres, clean_taste,
+from tasteflow.plans.common import (CLEAN_RATINGS_AND_GENRES_CTE, CLEAN_TASTE_CTE, SONG_PLAYS_ABOVE, clean_genres, clean_taste,
                                     parsed_logs, rated)
 from tasteflow.session import materialize, new_work_dir
 from tasteflow.sources.delimited import write_delimited, write_parquet
@@ -96,6 +97,18 @@ UNION ALL SELECT 'labeled_features', count(*) FROM labeled"""
 SPECTRAL_SCHEMA = T.StructType([T.StructField(name, T.DoubleType()) for name in features.SPECTRAL_FEATURES]
                                + [T.StructField(features.ID_COLUMN, T.StringType())])
 
+#: By source of the lines: column types, separator, columns that may not be empty, and the header line.
+EXPORT_FORMATS = {
+    "plays": (TASTE_TRIPLETS, "\t", ["uid", "song_id"], "uid\tsong_id\tcount"),
+    "genres": (GENRE_ASSIGNMENTS, "\t", ["track_id"], "track_id\tgenre"),
+    "spectral": (SPECTRAL_SCHEMA, ",", [features.ID_COLUMN], None),
+}
+
+
+def parsed_export(lines: DataFrame, source: str) -> DataFrame:
+    """The lines of one source with their typed ``row`` and whether they are ``rejected``."""
+    return parse_export(lines.where(F.col("source") == source), *EXPORT_FORMATS[source])
+
 
 def prepare_exports(lines: DataFrame, mismatches: DataFrame, accepted: DataFrame, out_dir: str) -> DataFrame:
     """Load play counts, genre labels and spectral features from text lines, clean and join them.
@@ -105,13 +118,7 @@ def prepare_exports(lines: DataFrame, mismatches: DataFrame, accepted: DataFrame
     play counts, the tracks per genre and the labelled features. Returns one row
     per source: loaded rows, rejected lines and prepared rows.
     """
-    formats = {
-        "plays": (TASTE_TRIPLETS, "\t", ["uid", "song_id"], "uid\tsong_id\tcount"),
-        "genres": (GENRE_ASSIGNMENTS, "\t", ["track_id"], "track_id\tgenre"),
-        "spectral": (SPECTRAL_SCHEMA, ",", [features.ID_COLUMN], None),
-    }
-    parsed = {source: materialize(parse_export(lines.where(F.col("source") == source), *form))
-              for source, form in formats.items()}
+    parsed = {source: materialize(parsed_export(lines, source)) for source in EXPORT_FORMATS}
     loaded = {source: rows.where(~F.col("rejected")).select("row.*") for source, rows in parsed.items()}
 
     bad = [rows.where("rejected").select(F.lit(source).alias("source"), "line") for source, rows in parsed.items()]
@@ -134,3 +141,36 @@ def prepare_from_text_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation from raw text exports and count loaded, rejected and prepared rows."""
     lines = spark.read.parquet(table_path(data_dir, "text_exports"))
     return prepare_exports(lines, *parsed_logs(spark, data_dir), new_work_dir(spark, "text-exports"))
+
+
+def taste_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(uid, song_id) pairs whose plays differ between the cleaned profile and a later text export of it.
+
+    Tables derived from the profile can be brought up to date from these rows
+    alone, as ``operators.changes.update_song_plays`` does for song totals.
+    """
+    lines = spark.read.parquet(table_path(data_dir, "text_exports"))
+    exported = parsed_export(lines, "plays").where(~F.col("rejected")).select("row.*")
+    flagged = flagged_keys(*parsed_logs(spark, data_dir), "song_id")
+    return play_changes(clean_taste(spark, data_dir), remove_flagged(exported, flagged, "song_id"))
+
+
+TASTE_EXPORT_CHANGES_SQL = "WITH " + CLEAN_TASTE_CTE + """,
+fields AS (SELECT string_split(line, chr(9)) AS f FROM text_exports
+           WHERE source = 'plays' AND line <> concat_ws(chr(9), 'uid', 'song_id', 'count')),
+loaded AS (
+  SELECT DISTINCT f[1] AS uid, f[2] AS song_id, TRY_CAST(nullif(f[3], '') AS INTEGER) AS play_count FROM fields
+  WHERE len(f) = 3 AND f[1] <> '' AND f[2] <> ''
+    AND (f[3] = '' OR regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL)),
+sides AS (
+  SELECT uid, song_id, play_count, false AS is_new FROM clean
+  UNION ALL SELECT uid, song_id, play_count, true FROM loaded l
+  WHERE NOT EXISTS (SELECT 1 FROM flagged_songs f WHERE f.song_id = l.song_id)),
+pairs AS (
+  SELECT uid, song_id, bool_and(is_new) AS added, bool_and(NOT is_new) AS removed,
+         CAST(sum(play_count) FILTER (NOT is_new) AS BIGINT) AS old_plays,
+         CAST(sum(play_count) FILTER (is_new) AS BIGINT) AS new_plays
+  FROM sides GROUP BY uid, song_id)
+SELECT uid, song_id, CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change,
+       old_plays, new_plays
+FROM pairs WHERE added OR removed OR old_plays IS DISTINCT FROM new_plays"""

@@ -47,6 +47,17 @@ AUDIO_ATTRIBUTES = T.StructType([
     T.StructField("attribute_type", T.StringType()),
 ])
 
+MISMATCH_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("song_id", T.StringType()),
+    T.StructField("track_id", T.StringType()),
+    T.StructField("song_artist", T.StringType()),
+    T.StructField("song_title", T.StringType()),
+    T.StructField("track_artist", T.StringType()),
+    T.StructField("track_title", T.StringType()),
+    T.StructField("verdict", T.StringType()),
+])
+
 LOG_LINES = T.StructType([T.StructField("line", T.StringType())])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -57,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "audio_attributes": AUDIO_ATTRIBUTES,
     "mismatch_log": LOG_LINES,
     "accepted_log": LOG_LINES,
+    "mismatch_reports": MISMATCH_REPORTS,
 }
 
 

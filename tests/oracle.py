@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["taste_triplets", "listens", "track_metadata", "genre_assignments",
-          "spectral_features", "audio_attributes", "mismatch_log", "accepted_log", "signups"]
+          "spectral_features", "audio_attributes", "mismatch_log", "accepted_log", "signups",
+          "text_exports", "mismatch_reports"]
 
 
 def data_root() -> Path:
