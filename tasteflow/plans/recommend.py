@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.hashing import hash_percent
 from tasteflow.functions.ids import unquote
 from tasteflow.models import recommendation as rec
+from tasteflow.models.communities import find_communities
 from tasteflow.operators import listens, metrics, sampling
 from tasteflow.operators.cleaning import validate_feature_rows
 from tasteflow.operators.indexing import index_column
@@ -226,6 +227,14 @@ def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
                         _within_one("similarity"))
 
 
+def listener_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of like-minded listeners: each user with the smallest uid of their group and its size."""
+    links = materialize(similar_listeners(spark, data_dir).select("uid", "other_uid"))
+    users = find_communities(links).select(F.col("node").alias("uid"), F.col("group").alias("group_id"))
+    return users.join(users.groupBy("group_id").agg(F.count("*").alias("members")), "group_id").select(
+        "uid", "group_id", "members")
+
+
 # ---------------------------------------------------------------- implicit feedback
 
 def implicit_listen_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
