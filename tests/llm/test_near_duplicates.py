@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tasteflow.llm import near_duplicates
-from tasteflow.llm.components import connected_components
+from tasteflow.operators.components import connected_components
 from tasteflow.llm.near_duplicates import find_near_duplicates, keep_one_of_each
 
 
@@ -46,7 +46,7 @@ def test_groups_match_all_pairs(make_docs):
 
 def test_every_pair_of_a_crowded_band_counts(make_docs, monkeypatch):
     """Thirty pairs of copies that all share one band."""
-    one_band = F.struct(F.array(F.lit(1).cast("long")).alias("bands"), F.lit(0).cast("long").alias("bits"))
+    one_band = F.struct(F.array(F.lit(1).cast("long")).alias("bands"), F.array([F.lit(0).cast("long")] * near_duplicates.SAMPLE_BITS).alias("bits"))
     monkeypatch.setattr(near_duplicates, "_sketch_udf", lambda idf: lambda text: one_band)
     texts = [" ".join(f"w{i // 2}n{n}" for n in range(60)) + f" end{i}" for i in range(60)]
     assert _classes(make_docs(texts)) == {i: i - i % 2 for i in range(60)}
