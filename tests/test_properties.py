@@ -153,6 +153,29 @@ def test_equal_vectors_have_the_smallest_ids_as_neighbours(spark):
         assert [r.other for r in got] == list(range(10))
 
 
+def test_named_rows_in_several_blocks_have_neighbours(spark):
+    """Names as ids, some rows equal and some blocks with few rows, against all products."""
+    rng = np.random.default_rng(5)
+    vecs = rng.normal(size=(300, 3))
+    vecs[200:] = vecs[7]
+    names = [f"n{i:03d}" for i in range(300)]
+    factors = spark.createDataFrame([(n, [float(x) for x in v]) for n, v in zip(names, vecs)],
+                                    "id string, features array<double>")
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    sims = np.round(unit @ unit.T, 9)
+    np.fill_diagonal(sims, -2)
+    for block_rows in (1000, 40):
+        near = rec.nearest_by_cosine(factors, "u", 3, block_rows=block_rows, key_type="string")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # blocks must meet in many tasks too
+        try:
+            got = near.collect()
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        found = {(r.u, r.rank): r.other for r in got}
+        assert found == {(names[u], place + 1): names[j] for u in range(300)
+                         for place, j in enumerate(np.argsort(-sims[u], kind="stable")[:3])}
+
+
 def test_recommend_top_songs_laws(spark, sf001):
     out = recommend.recommend_top_songs(spark, sf001).collect()
     played = {(r.uid, r.song_id) for r in recommend._all_ratings(spark, sf001).collect()}
