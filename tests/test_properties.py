@@ -270,6 +270,21 @@ def test_songs_that_tie_at_the_cut_are_all_candidates(spark):
     assert {(r.u, r.i) for r in best} == {(u, i) for u in range(3) for i in range(40) if (i - u) % 3}
 
 
+def test_best_unseen_asks_no_more_of_users_who_have_seen_much(spark, monkeypatch):
+    """All but six items seen: the rest are ranked, without lists as long as what was seen."""
+    rng = np.random.default_rng(11)
+    ratings = spark.createDataFrame([(u, i, rng.random()) for u in range(8) for i in range(60) if i % 10 != u],
+                                    "u int, i int, r double")
+    model = rec.fit_als(ratings, "u", "i", "r", rank=3, max_iter=3)
+    monkeypatch.setattr(type(model), "recommendForUserSubset", None)
+    best = rec.best_unseen(model, ratings.select("u"), ratings, 3, "u", "i").collect()
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    want = {(u, i) for u, f in users.items()
+            for i in sorted((i for i in items if i % 10 == u), key=lambda i: -(f @ items[i]))[:3]}
+    assert len(best) == 24 and {(r.u, r.i) for r in best} == want
+
+
 def test_similar_songs_laws(spark, sf001):
     songs = {r.song_id for r in recommend._all_ratings(spark, sf001).select("song_id").distinct().collect()}
     found = recommend.similar_songs(spark, sf001).collect()
