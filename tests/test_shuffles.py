@@ -6,6 +6,7 @@ import re
 from pyspark.sql import DataFrame
 
 from tasteflow.operators.listens import sessionize
+from tasteflow.plans.common import clean_rating_rows
 
 
 def shuffles(df: DataFrame, by: str = "") -> int:
@@ -25,3 +26,7 @@ def test_sessions_cross_hours(spark):
     minutes = sorted(((r["session_start"] - start).seconds // 60, (r["session_end"] - start).seconds // 60,
                       r["events"], r["songs"], r["ms_played"]) for r in found.collect())
     assert minutes == [(5, 5, 1, 1, 10), (50, 100, 4, 3, 40), (131, 131, 1, 1, 10), (400, 400, 1, 1, 10)]
+
+
+def test_ratings_clean_the_profile_once(spark, sf0001):
+    assert shuffles(clean_rating_rows(spark, sf0001), "uid, song_id, play_count") == 0
