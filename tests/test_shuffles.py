@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import DataFrame
 
+from tasteflow.models.recommendation import recommend_popular_unseen
 from tasteflow.operators.listens import sessionize
 from tasteflow.plans.common import clean_rating_rows
 
@@ -28,5 +29,18 @@ def test_sessions_cross_hours(spark):
     assert minutes == [(5, 5, 1, 1, 10), (50, 100, 4, 3, 40), (131, 131, 1, 1, 10), (400, 400, 1, 1, 10)]
 
 
+def test_popular_unseen_songs_fill_the_gaps_of_a_history(spark):
+    ranking = spark.createDataFrame([(f"s{i}", i) for i in range(8)], "song_id string, pop_rank int")
+    heard = {"none": [], "first": [0, 1, 1, 2], "gaps": [1, 3, 4, 6], "all": list(range(8)), "late": [7], "most": [0, 1, 2, 3, 4, 6]}
+    seen = spark.createDataFrame([(u, f"s{i}") for u, ranks in [*heard.items(), ("other", [0])] for i in ranks],
+                                 "uid string, song_id string")
+    users = spark.createDataFrame([(u,) for u in heard], "uid string")
+    found = recommend_popular_unseen(ranking, users, seen, 3, "uid", "song_id")
+    assert shuffles(found, "uid, song_id") == 0
+    expected = {(u, f"s{i}", n) for u, ranks in heard.items()
+                for n, i in enumerate([i for i in range(8) if i not in ranks][:3], 1)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_ratings_clean_the_profile_once(spark, sf0001):
     assert shuffles(clean_rating_rows(spark, sf0001), "uid, song_id, play_count") == 0
