@@ -285,6 +285,25 @@ def test_best_unseen_asks_no_more_of_users_who_have_seen_much(spark, monkeypatch
     assert len(best) == 24 and {(r.u, r.i) for r in best} == want
 
 
+def test_best_unseen_sends_what_a_user_has_seen_as_one_row(spark, monkeypatch):
+    search = rec._top_unseen
+
+    def checked(*args):
+        run = search(*args)
+
+        def counted(left, items):
+            assert len(left) <= 2 * len(set(left["u"].to_pylist()))
+            return run(left, items)
+        return counted
+
+    monkeypatch.setattr(rec, "_top_unseen", checked)
+    ratings = spark.createDataFrame([(u, i, 1.0 + (u * i) % 5) for u in range(6) for i in range(40) if (i - u) % 4],
+                                    "u int, i int, r double")
+    model = rec.fit_als(ratings, "u", "i", "r", rank=3, max_iter=3)
+    best = rec.best_unseen(model, ratings.select("u"), ratings.union(ratings), 10, "u", "i").collect()
+    assert {(r.u, r.i) for r in best} == {(u, i) for u in range(6) for i in range(40) if (i - u) % 4 == 0}
+
+
 def test_similar_songs_laws(spark, sf001):
     songs = {r.song_id for r in recommend._all_ratings(spark, sf001).select("song_id").distinct().collect()}
     found = recommend.similar_songs(spark, sf001).collect()
