@@ -4,9 +4,10 @@ import datetime as dt
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tasteflow.models.recommendation import recommend_popular_unseen
-from tasteflow.operators.listens import sessionize
+from tasteflow.operators.listens import merge_new_events, sessionize
 from tasteflow.plans.common import clean_rating_rows
 
 
@@ -44,3 +45,20 @@ def test_popular_unseen_songs_fill_the_gaps_of_a_history(spark):
 
 def test_ratings_clean_the_profile_once(spark, sf0001):
     assert shuffles(clean_rating_rows(spark, sf0001), "uid, song_id, play_count") == 0
+
+
+def test_new_events_are_worked_out_once(spark, tmp_path):
+    spark.createDataFrame([("u", "a", 3.0)], "uid string, song_id string, play_count double").write.parquet(f"{tmp_path}/0/profile")
+    spark.createDataFrame([(1,)], "event_id long").write.parquet(f"{tmp_path}/0/applied_events")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(event_id):
+        read.add(1)
+        return event_id
+
+    rows = spark.createDataFrame([(1, "u", "a"), (2, "u", "a"), (3, "v", "b")], "id long, uid string, song_id string")
+    events = rows.select(F.udf(counted, "long")("id").alias("event_id"), "uid", "song_id")
+    merged = merge_new_events(f"{tmp_path}/0", events, f"{tmp_path}/1")
+    assert sorted(map(tuple, merged.collect())) == [("u", "a", 4), ("v", "b", 1)]
+    assert sorted(r["event_id"] for r in spark.read.parquet(f"{tmp_path}/1/applied_events").collect()) == [1, 2, 3]
+    assert read.value == 3
