@@ -62,3 +62,13 @@ def test_new_events_are_worked_out_once(spark, tmp_path):
     assert sorted(map(tuple, merged.collect())) == [("u", "a", 4), ("v", "b", 1)]
     assert sorted(r["event_id"] for r in spark.read.parquet(f"{tmp_path}/1/applied_events").collect()) == [1, 2, 3]
     assert read.value == 3
+
+
+def test_ratings_hash_figures_instead_of_sorting_plays(spark, sf0001):
+    # Small tables would be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = clean_rating_rows(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
