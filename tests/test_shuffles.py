@@ -3,9 +3,13 @@
 import datetime as dt
 import re
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteflow.models import products
 from tasteflow.models.recommendation import recommend_popular_unseen
 from tasteflow.operators.listens import merge_new_events, sessionize
 from tasteflow.plans.common import clean_rating_rows
@@ -72,3 +76,30 @@ def test_ratings_hash_figures_instead_of_sorting_plays(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("with_ties", [False, True])
+def test_best_products_pass_over_most_rows(monkeypatch, with_ties):
+    draw = np.random.default_rng(1)
+    own, others = draw.gamma(1, 1, (1500, 4)), draw.gamma(0.5, 1, (40_000, 4))
+    own[7], others[20_000:20_040] = 0, others[np.argsort(-others.sum(axis=1))[:40]]
+    plain = own @ others.T
+    row, other = np.repeat(np.arange(0, 1500, 3), 2), np.argsort(-plain[::3])[:, :2].ravel()
+    multiplied, multiply = [], products._multiply
+
+    def counted(own, others, *rest):
+        multiplied.append(len(own) * len(others))
+        return multiply(own, others, *rest)
+
+    monkeypatch.setattr(products, "_multiply", counted)
+    found = products.best_products(own, others, 5, pd.DataFrame({"row": row, "other": other}),
+                                   lambda exact: np.round(exact, 9), with_ties)
+    assert sum(multiplied) < plain.size / 4
+    plain = np.round(plain, 9)
+    plain[row, other] = -np.inf
+    best = np.argsort(-plain, axis=1, kind="stable")[:, :5]
+    if with_ties:
+        wanted = set(zip(*(side.tolist() for side in np.nonzero(plain >= np.take_along_axis(plain, best[:, 4:], 1)))))
+    else:
+        wanted = {(i, j) for i, few in enumerate(best.tolist()) for j in few}
+    assert set(zip(found[0].tolist(), found[1].tolist())) == wanted
