@@ -18,7 +18,8 @@ def fit_steps(scored: DataFrame, score: str, label: str) -> list[tuple[float, fl
     """
     grouped = (scored.groupBy(F.floor(F.col(score) * STEPS).alias("step"))
                .agg(F.avg(label).alias("share"), F.avg(score).alias("at"), F.count("*").cast("double").alias("rows")))
-    points = grouped.coalesce(1).persist()
+    # Merged partitions would all be added up by one task, each with memory of its own.
+    points = grouped.repartition(1).persist()
     try:
         if points.isEmpty():
             return [(0.0, 0.0), (1.0, 1.0)]

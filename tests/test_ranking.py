@@ -112,3 +112,17 @@ def test_deliveries_at_one_moment_are_told_apart_in_column_order(spark):
         rows = [(1, uid, song, played, later, action, ms) for uid, song, played, action, ms in (second, first)]
         [kept] = listens.deduplicate_events(spark.createDataFrame(rows, LISTENS)).collect()
         assert (kept["uid"], kept["song_id"]) == first[:2]
+
+
+def test_steps_of_scores_are_not_all_added_up_by_one_task(spark, monkeypatch):
+    plans, fit = [], calibration.IsotonicRegression.fit
+
+    def noted(self, points):
+        plans.append(points._jdf.queryExecution().logical().toString())
+        return fit(self, points)
+
+    monkeypatch.setattr(calibration.IsotonicRegression, "fit", noted)
+    scored = spark.range(100).selectExpr("id / 100 AS score", "CAST(id >= 50 AS int) AS label")
+    line = calibration.fit_steps(scored, "score", "label")
+    assert line[0][1] == 0 and line[-1][1] == 1
+    assert "Repartition 1, true" in plans[0]
